@@ -8,12 +8,19 @@ DataFrame.  Parameters keep the defaults a scheduled run would use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattline.operators import clean, gold, hourly
-from wattline.plans import analyses, layers, semantic
+from wattline.operators import catalog, clean, gold, hourly, quality
+from wattline.plans import analyses, history, layers, semantic
+from wattline.sources import payloads
 from wattline.sources.tables import bronze_tables, read_table
 
+# Audit time stamped on rows written by the registered jobs, so reruns compare equal.
+SCHEDULED_AT = dt.datetime(2026, 4, 1, 0, 0, 0)
+
 
 def _bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     b = bronze_tables(spark, data_dir)
@@ -161,3 +168,126 @@ def load_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_load_quantiles_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.approx_load_quantiles_monthly(gold_table(spark, data_dir))
+
+
+# Landed responses ---------------------------------------------------------
+
+def _landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return tuple(
+        read_table(spark, data_dir, n)
+        for n in ("grid_index_payloads", "grid_chunk_payloads", "weather_payloads", "grid_series")
+    )
+
+
+def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.series_catalog(read_table(spark, data_dir, "grid_series"))
+
+
+def latest_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.latest_chunk(read_table(spark, data_dir, "grid_index_payloads"))
+
+
+def chunks_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.chunks_since(read_table(spark, data_dir, "grid_index_payloads"), payloads.DEFAULT_CUTOFF_MS)
+
+
+def cutoff_straddling_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    index, chunks, _, _ = _landing(spark, data_dir)
+    return payloads.cutoff_straddling_chunks(index, chunks, payloads.DEFAULT_CUTOFF_MS)
+
+
+def decode_grid_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.decode_grid_series(read_table(spark, data_dir, "grid_chunk_payloads"))
+
+
+def decode_grid_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    index, chunks, _, _ = _landing(spark, data_dir)
+    return payloads.decode_grid_history(index, chunks, payloads.DEFAULT_CUTOFF_MS)[0]
+
+
+def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.decode_weather(read_table(spark, data_dir, "weather_payloads"))
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_quarantine(*_landing(spark, data_dir))
+
+
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fetch_reliability(*_landing(spark, data_dir))
+
+
+def late_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_points(read_table(spark, data_dir, "grid_chunk_payloads"))
+
+
+def series_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.series_revision_audit(read_table(spark, data_dir, "grid_chunk_payloads"))
+
+
+def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weather_forecast_error(read_table(spark, data_dir, "weather_payloads"))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    g, ld, _ = _bronze(spark, data_dir)
+    return history.refetch_plan(
+        read_table(spark, data_dir, "grid_series"), read_table(spark, data_dir, "grid_index_payloads"), g, ld
+    )
+
+
+# Quality checks -----------------------------------------------------------
+
+def merge_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.merge_key_duplicates(*_bronze(spark, data_dir))
+
+
+def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    g, ld, _ = _bronze(spark, data_dir)
+    return quality.series_completeness(g, ld)
+
+
+def weather_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.weather_completeness(read_table(spark, data_dir, "weather_raw"))
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_distinct_keys(*_bronze(spark, data_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver(spark, data_dir)
+    return quality.approx_value_quantiles(s.generation_clean, s.load_clean)
+
+
+def orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    g, ld, _ = _bronze(spark, data_dir)
+    index, chunks, _, series = _landing(spark, data_dir)
+    return quality.orphan_series(
+        series,
+        {
+            "grid_generation_raw": g,
+            "grid_load_raw": ld,
+            "grid_index_payloads": index,
+            "grid_chunk_payloads": chunks,
+        },
+    )
+
+
+def location_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.location_name_collisions(
+        read_table(spark, data_dir, "weather_locations"), read_table(spark, data_dir, "weather_raw")
+    )
+
+
+def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag of every catalogued series behind the latest landed chunk fetch."""
+    g, ld, _ = _bronze(spark, data_dir)
+    chunks = read_table(spark, data_dir, "grid_chunk_payloads")
+    as_of = chunks.select(F.max("fetched_at")).scalar()
+    return quality.series_freshness(read_table(spark, data_dir, "grid_series"), g, ld, as_of)
+
+
+def dq_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six quality measurements, stamped with a fixed measurement time."""
+    return quality.dq_measurements(*_bronze(spark, data_dir), measured_at=SCHEDULED_AT)
