@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
-from wattline.plans import analyses, history, layers, semantic
+from wattline.plans import analyses, history, ingest, layers, refresh, semantic
+from wattline.plans.bronze import read_bronze, store_table
+from wattline.plans.storage import read_partitioned
+from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, QUALITY_HISTORY, WEATHER_PAYLOADS, WEATHER_RAW
+from wattline.streaming import ingest as streams
+from wattline.session import new_work_dir
 from wattline.sources import payloads
 from wattline.sources.tables import bronze_tables, read_table
 
@@ -291,3 +296,123 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six quality measurements, stamped with a fixed measurement time."""
     return quality.dq_measurements(*_bronze(spark, data_dir), measured_at=SCHEDULED_AT)
+
+
+# Jobs that write ------------------------------------------------------------
+
+def full_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild Silver and Gold from the Bronze tables into a fresh folder; returns stored Gold."""
+    out_root = new_work_dir(spark, "gold-refresh")
+    return refresh.full_gold_refresh(spark, *_bronze(spark, data_dir), out_root)
+
+
+def dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the six measurements and append them to a quality history table; returns the history."""
+    path = new_work_dir(spark, "quality") + "/quality_history"
+    quality.dq_measurements(*_bronze(spark, data_dir), measured_at=SCHEDULED_AT).write.mode("append").parquet(path)
+    return spark.read.schema(QUALITY_HISTORY).parquet(path)
+
+
+def stage_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = payloads.decode_grid_series(read_table(spark, data_dir, "grid_chunk_payloads"))
+    return ingest.stage_conform(points, read_table(spark, data_dir, "grid_series")).drop("chunk_ms")
+
+
+def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly run as of the latest landed chunk fetch, over a copy of the Bronze tables."""
+    root = new_work_dir(spark, "hourly-ingest")
+    paths = ingest.prepare_bronze(spark, data_dir, root)
+    return ingest.hourly_ingest(spark, ingest.Landing.read(spark, data_dir), paths)
+
+
+def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill since 2024-01-01 over a copy of the Bronze tables."""
+    root = new_work_dir(spark, "backfill")
+    paths = ingest.prepare_bronze(spark, data_dir, root)
+    return ingest.historical_backfill(
+        spark, ingest.Landing.read(spark, data_dir), paths, f"{root}/rejected_chunks", SCHEDULED_AT
+    )
+
+
+def upsert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded generation history merged slice by slice into a copy of generation Bronze."""
+    root = new_work_dir(spark, "upsert-backfill")
+    path = f"{root}/grid_generation_raw"
+    store_table(read_table(spark, data_dir, "grid_generation_raw"), path)
+    landing = ingest.Landing.read(spark, data_dir)
+    points, _ = payloads.decode_grid_history(landing.index, landing.chunks, payloads.DEFAULT_CUTOFF_MS)
+    history = ingest.stage_conform(points, landing.series).filter(F.col("target") == "generation").drop("target")
+    ingest.merge_history_in_slices(spark, path, history, SCHEDULED_AT)
+    return read_bronze(spark, path, GRID_RAW)
+
+
+# Streams ----------------------------------------------------------------------
+
+def _stream_targets(root: str, name: str, paths: dict[str, str]) -> streams.StreamTargets:
+    return streams.StreamTargets(
+        bronze=paths,
+        ledger=f"{root}/{name}_ledger",
+        quarantine=f"{root}/{name}_quarantine",
+        checkpoint=f"{root}/{name}_checkpoint",
+    )
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the chunk-response landing table as a stream into a copy of grid Bronze."""
+    root = new_work_dir(spark, "grid-stream")
+    paths = ingest.prepare_bronze(spark, data_dir, root)
+    landing = streams.landing_stream(spark, data_dir, CHUNK_PAYLOADS, "grid_chunk_payloads.parquet")
+    series = read_table(spark, data_dir, "grid_series")
+    _run(streams.start_grid_stream(spark, landing, series, _stream_targets(root, "grid", paths)))
+    gen = read_bronze(spark, paths["grid_generation_raw"], GRID_RAW).select(F.lit("generation").alias("target"), "*")
+    load = read_bronze(spark, paths["grid_load_raw"], GRID_RAW).select(F.lit("load").alias("target"), "*")
+    return gen.unionByName(load)
+
+
+def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the weather landing table as a stream into a copy of weather Bronze."""
+    root = new_work_dir(spark, "weather-stream")
+    paths = ingest.prepare_bronze(spark, data_dir, root)
+    landing = streams.landing_stream(spark, data_dir, WEATHER_PAYLOADS, "weather_payloads.parquet")
+    _run(streams.start_weather_stream(spark, landing, _stream_targets(root, "weather", paths)))
+    return read_bronze(spark, paths["weather_raw"], WEATHER_RAW)
+
+
+def stream_latest_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest announced chunk per series, tracked from the index landing table read as a stream."""
+    root = new_work_dir(spark, "latest-chunk-stream")
+    landing = streams.landing_stream(spark, data_dir, INDEX_PAYLOADS, "grid_index_payloads.parquet")
+    _run(streams.start_latest_chunk_stream(spark, landing, f"{root}/latest_chunk", f"{root}/checkpoint"))
+    return streams.latest_chunks_from_table(spark, f"{root}/latest_chunk")
+
+
+def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both landing streams into Bronze, with Silver and Gold refreshed for the months each batch touches."""
+    root = new_work_dir(spark, "gold-stream")
+    paths = ingest.prepare_bronze(spark, data_dir, root)
+    out_root = f"{root}/layers"
+
+    def bronze_now() -> tuple[DataFrame, DataFrame, DataFrame]:
+        return tuple(
+            read_bronze(spark, paths[n], s)
+            for n, s in (("grid_generation_raw", GRID_RAW), ("grid_load_raw", GRID_RAW), ("weather_raw", WEATHER_RAW))
+        )
+
+    refresh.full_gold_refresh(spark, *bronze_now(), out_root)
+
+    def on_months(months: list) -> None:
+        refresh.refresh_months(spark, *bronze_now(), out_root, months, include_gold=True)
+
+    series = read_table(spark, data_dir, "grid_series")
+    grid_landing = streams.landing_stream(spark, data_dir, CHUNK_PAYLOADS, "grid_chunk_payloads.parquet")
+    _run(streams.start_grid_stream(spark, grid_landing, series, _stream_targets(root, "grid", paths), on_months))
+    weather_landing = streams.landing_stream(spark, data_dir, WEATHER_PAYLOADS, "weather_payloads.parquet")
+    _run(streams.start_weather_stream(spark, weather_landing, _stream_targets(root, "weather", paths), on_months))
+    like = layers.build_silver(*bronze_now())
+    return read_partitioned(spark, f"{out_root}/{refresh.GOLD_TABLE}", layers.build_gold(like).schema).drop("month")
