@@ -258,3 +258,57 @@ def approx_load_quantiles_monthly(gold: DataFrame, accuracy: int = 10_000) -> Da
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("month", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
     )
+
+
+def area_hourly_balance(generation_clean: DataFrame, load_clean: DataFrame) -> DataFrame:
+    """Generation, total load and status per grid area and hour, instead of pooling all areas."""
+    from wattline.functions.columns import TOTAL_LOAD_SERIES, generation_load_delta, grid_status
+
+    gen = (
+        generation_clean.filter(F.col("region").isNotNull())
+        .groupBy("region", "timestamp_utc")
+        .agg(F.sum("value_mwh").alias("generation_mwh"))
+    )
+    load = (
+        load_clean.filter(F.col("region").isNotNull())
+        .groupBy("region", "timestamp_utc")
+        .agg(F.max(F.when(F.col("filter_name") == F.lit(TOTAL_LOAD_SERIES), F.col("value_mwh"))).alias("load_mwh"))
+    )
+    delta = generation_load_delta("generation_mwh", "load_mwh")
+    return gen.join(load, ["region", "timestamp_utc"], "left").select(
+        "region", "timestamp_utc", "generation_mwh", "load_mwh", delta.alias("delta_mwh"), grid_status(delta).alias("grid_status")
+    )
+
+
+def generation_by_region_month(generation_clean: DataFrame) -> DataFrame:
+    """Monthly generation, renewable share and distinct hours per grid area (null area is its own group)."""
+    renewable = F.col("energy_class") == F.lit("Renewable")
+    return generation_clean.groupBy("region", month_start(TS).alias("month")).agg(
+        F.sum("value_mwh").alias("total_generation_mwh"),
+        F.sum(F.when(renewable, F.col("value_mwh")).otherwise(F.lit(0.0))).alias("renewable_mwh"),
+        (
+            F.sum(F.when(renewable, F.col("value_mwh")).otherwise(F.lit(0.0)))
+            / F.nullif(F.sum("value_mwh"), F.lit(0.0))
+            * F.lit(100.0)
+        ).alias("renewable_share_pct"),
+        F.count_distinct(F.col(TS)).alias("hours"),
+    )
+
+
+def source_mix_monthly(generation_clean: DataFrame) -> DataFrame:
+    """Monthly generation per exact source name, with its share of the month's total.
+
+    Names are grouped first (partial aggregation); the month totals come from
+    those per-name sums, a window over at most the names of one month.
+    """
+    per_name = generation_clean.groupBy(month_start(TS).alias("month"), "filter_name").agg(
+        F.sum("value_mwh").alias("generation_mwh"), F.first("energy_class").alias("energy_class")
+    )
+    month_total = F.sum("generation_mwh").over(Window.partitionBy("month"))
+    return per_name.select(
+        "month",
+        "filter_name",
+        "energy_class",
+        "generation_mwh",
+        (F.col("generation_mwh") / F.nullif(month_total, F.lit(0.0)) * F.lit(100.0)).alias("share_pct"),
+    )

@@ -416,3 +416,18 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(streams.start_weather_stream(spark, weather_landing, _stream_targets(root, "weather", paths), on_months))
     like = layers.build_silver(*bronze_now())
     return read_partitioned(spark, f"{out_root}/{refresh.GOLD_TABLE}", layers.build_gold(like).schema).drop("month")
+
+
+# Area and source breakdowns -------------------------------------------------------
+
+def area_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver(spark, data_dir)
+    return analyses.area_hourly_balance(s.generation_clean, s.load_clean)
+
+
+def generation_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.generation_by_region_month(clean_generation(spark, data_dir))
+
+
+def source_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.source_mix_monthly(clean_generation(spark, data_dir))

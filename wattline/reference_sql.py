@@ -232,3 +232,32 @@ SELECT date_trunc('month', timestamp_utc) AS month, COUNT(*) AS n,
             THEN greatest(-1.0, least(1.0, corr(total_load_mwh, avg_temperature))) END AS correlation
 FROM g WHERE total_load_mwh IS NOT NULL AND avg_temperature IS NOT NULL GROUP BY 1
 """
+
+AREA_HOURLY_BALANCE_SQL = f"""
+WITH gen AS (SELECT region, timestamp_utc, SUM(value_mwh) AS generation_mwh FROM ({CLEAN_GENERATION_SQL})
+             WHERE region IS NOT NULL GROUP BY 1, 2),
+ld AS (SELECT region, timestamp_utc,
+              MAX(CASE WHEN filter_name = 'Stromverbrauch Gesamt' THEN value_mwh END) AS load_mwh
+       FROM ({CLEAN_LOAD_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2)
+SELECT gen.region, gen.timestamp_utc, generation_mwh, load_mwh, d AS delta_mwh, {_STATUS} AS grid_status
+FROM (SELECT gen.*, ld.load_mwh, gen.generation_mwh - NULLIF(ld.load_mwh, 0) AS d
+      FROM gen LEFT JOIN ld ON gen.region = ld.region AND gen.timestamp_utc = ld.timestamp_utc) gen
+"""
+
+GENERATION_BY_REGION_MONTH_SQL = f"""
+SELECT region, date_trunc('month', timestamp_utc) AS month, SUM(value_mwh) AS total_generation_mwh,
+       SUM(CASE WHEN energy_class = 'Renewable' THEN value_mwh ELSE 0 END) AS renewable_mwh,
+       SUM(CASE WHEN energy_class = 'Renewable' THEN value_mwh ELSE 0 END) / NULLIF(SUM(value_mwh), 0) * 100
+         AS renewable_share_pct,
+       COUNT(DISTINCT timestamp_utc) AS hours
+FROM ({CLEAN_GENERATION_SQL}) GROUP BY 1, 2
+"""
+
+SOURCE_MIX_MONTHLY_SQL = f"""
+WITH n AS (SELECT date_trunc('month', timestamp_utc) AS month, filter_name, ANY_VALUE(energy_class) AS energy_class,
+                  SUM(value_mwh) AS generation_mwh
+           FROM ({CLEAN_GENERATION_SQL}) GROUP BY 1, 2)
+SELECT month, filter_name, energy_class, generation_mwh,
+       generation_mwh / NULLIF(SUM(generation_mwh) OVER (PARTITION BY month), 0) * 100 AS share_pct
+FROM n
+"""

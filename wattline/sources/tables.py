@@ -49,6 +49,16 @@ def with_month(df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, month_key(F.col(ts)))
 
 
+def clustered_by_month(df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
+    """Range-partition rows on (month, time) so each write task holds a contiguous span.
+
+    Every task then writes files for only one or two months, instead of every
+    task writing a small file into every month; partition sizes stay even
+    however large a month is, and AQE may merge small ranges.
+    """
+    return df.repartitionByRange(F.col(PARTITION_COLUMN).asc_nulls_last(), F.col(ts).asc_nulls_last())
+
+
 def write_partitioned(df: DataFrame, path: str, ts: str = "timestamp_utc", replace_all: bool = True) -> None:
     """Store a table partitioned by calendar month.
 
@@ -58,7 +68,7 @@ def write_partitioned(df: DataFrame, path: str, ts: str = "timestamp_utc", repla
     """
     mode = "static" if replace_all else "dynamic"
     (
-        with_month(df, ts)
+        clustered_by_month(with_month(df, ts), ts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COLUMN)
