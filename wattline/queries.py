@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
-from wattline.plans import analyses, history, ingest, layers, refresh, semantic
+from wattline.plans import analyses, history, ingest, layers, models, refresh, semantic
 from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.storage import read_partitioned
 from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, QUALITY_HISTORY, WEATHER_PAYLOADS, WEATHER_RAW
@@ -431,3 +431,13 @@ def generation_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.source_mix_monthly(clean_generation(spark, data_dir))
+
+
+# Models -------------------------------------------------------------------------
+
+def wind_generation_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.wind_generation_regression(gold_table(spark, data_dir))
+
+
+def grid_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.grid_status_classifier(gold_table(spark, data_dir))
