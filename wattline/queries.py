@@ -20,7 +20,7 @@ from wattline.plans.storage import read_partitioned
 from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, QUALITY_HISTORY, WEATHER_PAYLOADS, WEATHER_RAW
 from wattline.streaming import ingest as streams
 from wattline.session import new_work_dir
-from wattline.sources import payloads
+from wattline.sources import payloads, requests
 from wattline.sources.tables import bronze_tables, read_table
 
 # Audit time stamped on rows written by the registered jobs, so reruns compare equal.
@@ -441,3 +441,27 @@ def wind_generation_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.grid_status_classifier(gold_table(spark, data_dir))
+
+
+# Requests -----------------------------------------------------------------------
+
+def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_plan(
+        read_table(spark, data_dir, "grid_series"),
+        read_table(spark, data_dir, "grid_index_payloads"),
+        read_table(spark, data_dir, "weather_locations"),
+    )
+
+
+def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's requests answered by replaying landed responses, with the default policies.
+
+    An aborting failure is reported in the ``outcome`` column instead of
+    failing, so the table shows which request would stop a live run.
+    """
+    plan = request_plan(spark, data_dir)
+    index, chunks, weather, _ = _landing(spark, data_dir)
+    replay = requests.landed_replay_requests(plan, index, chunks, weather)
+    return requests.fetch_with_retry(
+        replay, requests.replay_transport, concurrency=4, sleep=lambda s: None, raise_on_abort=False
+    )
