@@ -59,14 +59,14 @@ points AS (
 )"""
 
 _WEATHER_ROWS = f"""
-weather_parsed AS (
+weather_rows_parsed AS (
   SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM {_distinct('weather_payloads')}
 ),
 weather_arrays AS (
   SELECT fetch_id, fetched_at, location_name, latitude, longitude,
          TRY_CAST(json_extract(j, '$.hourly.time') AS VARCHAR[]) AS t,
          {", ".join(f"TRY_CAST(json_extract(j, '$.hourly.{m}') AS DOUBLE[]) AS a_{m}" for m in _MEASURES)}
-  FROM weather_parsed WHERE http_status = 200 AND json_type(j, '$.hourly.time') = 'ARRAY'
+  FROM weather_rows_parsed WHERE http_status = 200 AND json_type(j, '$.hourly.time') = 'ARRAY'
 ),
 weather_even AS (
   SELECT *, unnest(range(1, len(t) + 1)) AS i FROM weather_arrays
@@ -374,3 +374,156 @@ FROM chunks c JOIN missing m ON m.filter_id = c.filter_id
   AND m.h >= epoch_ms(c.chunk_ms) AND m.h < epoch_ms(c.chunk_ms + 604800000)
 GROUP BY 1, 2
 """
+
+# --- end states of loads -------------------------------------------------------------
+
+_USABLE_CHUNK_POINTS = f"""{_QUARANTINE},
+usable_points AS (
+  SELECT p.* FROM points p
+  WHERE p.fetch_id IN (SELECT fetch_id FROM reasons WHERE source = 'grid_chunk_payloads' AND reason IS NULL)
+),
+staged AS (
+  SELECT CASE s.category WHEN 'Generation' THEN 'generation' WHEN 'Load' THEN 'load' END AS target,
+         p.fetch_id, p.fetched_at, p.filter_id, s.filter_name, p.region, p.resolution, p.timestamp_utc, p.value_mwh
+  FROM usable_points p JOIN grid_series s ON s.filter_id = p.filter_id
+),
+latest AS (
+  SELECT * FROM staged
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY timestamp_utc, filter_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)"""
+
+
+def _grid_end_state(target: str, table: str) -> str:
+    return f"""
+{target}_final AS (
+  SELECT t.record_id, t.filter_id, t.filter_name, t.region, t.resolution, t.timestamp_utc,
+         CASE WHEN l.filter_id IS NULL THEN t.value_mwh ELSE l.value_mwh END AS value_mwh, t.ingested_at
+  FROM {table} t LEFT JOIN latest l
+    ON l.target = '{target}' AND l.timestamp_utc = t.timestamp_utc AND l.filter_id = t.filter_id
+  UNION ALL
+  SELECT (SELECT COALESCE(MAX(record_id), 0) FROM {table})
+           + ROW_NUMBER() OVER (ORDER BY l.timestamp_utc NULLS LAST, l.filter_id, l.fetched_at, l.fetch_id),
+         l.filter_id, l.filter_name, l.region, l.resolution, l.timestamp_utc, l.value_mwh, l.fetched_at
+  FROM latest l
+  WHERE l.target = '{target}' AND NOT EXISTS (
+    SELECT 1 FROM {table} t WHERE t.timestamp_utc = l.timestamp_utc AND t.filter_id = l.filter_id)
+)"""
+
+
+_GRID_END = f"""{_USABLE_CHUNK_POINTS},
+{_grid_end_state('generation', 'grid_generation_raw').strip()},
+{_grid_end_state('load', 'grid_load_raw').strip()}"""
+
+STREAM_INGEST_UPSERT_SQL = f"""WITH {_GRID_END}
+SELECT 'generation' AS target, * FROM generation_final
+UNION ALL SELECT 'load', * FROM load_final
+"""
+
+_WEATHER_END = f"""{_WEATHER_ROWS},
+weather_usable AS (
+  SELECT * FROM weather_rows WHERE fetch_id IN (
+    SELECT fetch_id FROM (SELECT fetch_id, http_status, CASE WHEN json_valid(body) THEN body::JSON END AS j
+                          FROM {_distinct('weather_payloads')})
+    WHERE http_status = 200 AND json_type(j, '$.hourly.time') = 'ARRAY')
+),
+weather_latest AS (
+  SELECT * FROM weather_usable WHERE timestamp_utc IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY timestamp_utc, location_name ORDER BY fetched_at DESC, fetch_id DESC) = 1
+  UNION ALL SELECT * FROM weather_usable WHERE timestamp_utc IS NULL
+),
+weather_final AS (
+  SELECT t.record_id, t.location_name, t.latitude, t.longitude, t.timestamp_utc,
+         {", ".join(f"CASE WHEN l.fetch_id IS NULL THEN t.{m} ELSE l.{m} END AS {m}" for m in _MEASURES)},
+         CASE WHEN l.fetch_id IS NULL THEN t.ingested_at ELSE l.fetched_at END AS ingested_at
+  FROM weather_raw t LEFT JOIN weather_latest l
+    ON l.timestamp_utc = t.timestamp_utc AND l.location_name = t.location_name
+  UNION ALL
+  SELECT (SELECT COALESCE(MAX(record_id), 0) FROM weather_raw)
+           + ROW_NUMBER() OVER (ORDER BY l.timestamp_utc NULLS LAST, l.location_name NULLS LAST, l.fetched_at, l.fetch_id),
+         l.location_name, l.latitude, l.longitude, l.timestamp_utc, {", ".join(f"l.{m}" for m in _MEASURES)},
+         l.fetched_at
+  FROM weather_latest l
+  WHERE NOT EXISTS (SELECT 1 FROM weather_raw t
+                    WHERE t.timestamp_utc = l.timestamp_utc AND t.location_name = l.location_name)
+)"""
+
+STREAM_WEATHER_UPSERT_SQL = f"""WITH {_WEATHER_END}
+SELECT * FROM weather_final
+"""
+
+STREAM_LATEST_CHUNK_SQL = f"""WITH {_INDEX_PARSED}
+SELECT filter_id, ts[len(ts)] AS latest_chunk_ms, fetched_at, fetch_id FROM latest_usable
+WHERE len(ts) > 0 AND ts[len(ts)] <> 0
+"""
+
+
+def _stream_gold() -> str:
+    from wattline.reference_sql import GOLD_SQL
+
+    gold = (
+        GOLD_SQL.replace("grid_generation_raw", "generation_final")
+        .replace("grid_load_raw", "load_final")
+        .replace("weather_raw", "weather_final")
+    )
+    return f"WITH {_GRID_END},\n{_WEATHER_END.strip()}\n{gold}"
+
+
+STREAM_GOLD_REFRESH_SQL = _stream_gold()
+
+_HISTORY = f"""{_INDEX_PARSED},
+chunks AS (
+  SELECT DISTINCT filter_id, c AS chunk_ms FROM (SELECT filter_id, unnest(ts) AS c FROM latest_usable)
+  WHERE c >= {CUTOFF_MS} AND c <> 0
+),
+latest_fetch AS (
+  SELECT p.* FROM grid_chunk_payloads p JOIN chunks USING (filter_id, chunk_ms)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY p.filter_id, p.chunk_ms ORDER BY p.fetched_at DESC, p.fetch_id DESC) = 1
+),
+parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM latest_fetch),
+raw_points AS (
+  SELECT filter_id, chunk_ms, region, resolution, unnest(CAST(json_extract(j, '$.series') AS JSON[])) AS p
+  FROM parsed WHERE http_status = 200 AND json_type(j, '$.series') = 'ARRAY'
+),
+history AS (
+  SELECT r.filter_id, r.chunk_ms, s.filter_name, r.region, r.resolution,
+         date_trunc('second', epoch_ms(CAST(json_extract(p, '$[0]') AS BIGINT))) AS timestamp_utc,
+         CAST(json_extract(p, '$[1]') AS DOUBLE) AS value_mwh, s.category
+  FROM raw_points r JOIN grid_series s ON s.filter_id = r.filter_id
+  WHERE {_valid_point('p')} AND json_type(p, '$[1]') <> 'NULL' AND CAST(json_extract(p, '$[0]') AS BIGINT) >= {CUTOFF_MS}
+)"""
+
+UPSERT_BACKFILL_SQL = f"""WITH {_HISTORY},
+h AS (
+  SELECT * FROM history WHERE category = 'Generation'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY timestamp_utc, filter_id ORDER BY chunk_ms DESC) = 1
+)
+SELECT t.record_id, t.filter_id, t.filter_name, t.region, t.resolution, t.timestamp_utc,
+       CASE WHEN h.filter_id IS NULL THEN t.value_mwh ELSE h.value_mwh END AS value_mwh,
+       CASE WHEN h.filter_id IS NULL THEN t.ingested_at ELSE TIMESTAMP '2026-04-01 00:00:00' END AS ingested_at
+FROM grid_generation_raw t LEFT JOIN h ON h.timestamp_utc = t.timestamp_utc AND h.filter_id = t.filter_id
+UNION ALL
+SELECT (SELECT MAX(record_id) FROM grid_generation_raw)
+         + ROW_NUMBER() OVER (ORDER BY h.timestamp_utc, h.filter_id, h.chunk_ms),
+       h.filter_id, h.filter_name, h.region, h.resolution, h.timestamp_utc, h.value_mwh,
+       TIMESTAMP '2026-04-01 00:00:00'
+FROM h WHERE NOT EXISTS (
+  SELECT 1 FROM grid_generation_raw t WHERE t.timestamp_utc = h.timestamp_utc AND t.filter_id = h.filter_id)
+"""
+
+REQUEST_PLAN_SQL = f"""WITH {_INDEX_PARSED}
+SELECT 'index' AS kind, filter_id, CAST(NULL AS BIGINT) AS chunk_ms, CAST(NULL AS VARCHAR) AS location_name,
+       CAST(filter_id AS VARCHAR) || '/' || region || '/index_hour.json' AS request
+FROM grid_series
+UNION ALL
+SELECT 'chunk', s.filter_id, u.ts[len(u.ts)], NULL,
+       CAST(s.filter_id AS VARCHAR) || '/' || s.region || '/' || CAST(s.filter_id AS VARCHAR) || '_' || s.region
+         || '_hour_' || CAST(u.ts[len(u.ts)] AS VARCHAR) || '.json'
+FROM grid_series s JOIN latest_usable u ON u.filter_id = s.filter_id
+WHERE len(u.ts) > 0 AND u.ts[len(u.ts)] <> 0
+UNION ALL
+SELECT 'weather', NULL, NULL, location_name,
+       'latitude=' || regexp_replace(CAST(CAST(latitude AS DECIMAL(20, 10)) AS VARCHAR), '\\.?0+$', '')
+       || '&longitude=' || regexp_replace(CAST(CAST(longitude AS DECIMAL(20, 10)) AS VARCHAR), '\\.?0+$', '')
+       || '&hourly={",".join(_MEASURES)}&timezone=UTC&past_days=2&forecast_days=1'
+FROM weather_locations
+"""
