@@ -527,3 +527,63 @@ SELECT 'weather', NULL, NULL, location_name,
        || '&hourly={",".join(_MEASURES)}&timezone=UTC&past_days=2&forecast_days=1'
 FROM weather_locations
 """
+
+HISTORICAL_BACKFILL_SQL = f"""WITH
+index_parsed AS (
+  SELECT i.fetch_id, i.fetched_at, i.filter_id, i.http_status,
+         CASE WHEN json_valid(i.body) THEN i.body::JSON END AS j
+  FROM {_distinct('grid_index_payloads')} i WHERE i.filter_id IN (SELECT filter_id FROM grid_series)
+),
+latest_index AS (
+  SELECT *, TRY_CAST(json_extract(j, '$.timestamps') AS BIGINT[]) AS ts FROM index_parsed
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY filter_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+chunks AS (
+  SELECT DISTINCT filter_id, c AS chunk_ms FROM (
+    SELECT filter_id, unnest(ts) AS c FROM latest_index WHERE http_status = 200 AND j IS NOT NULL AND ts IS NOT NULL)
+  WHERE c >= {CUTOFF_MS} AND c <> 0
+),
+latest_fetch AS (
+  SELECT c.filter_id, c.chunk_ms, p.fetch_id, p.http_status, p.region, p.resolution,
+         CASE WHEN json_valid(p.body) THEN p.body::JSON END AS j
+  FROM chunks c LEFT JOIN (
+    SELECT * FROM grid_chunk_payloads
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY filter_id, chunk_ms ORDER BY fetched_at DESC, fetch_id DESC) = 1
+  ) p ON p.filter_id = c.filter_id AND p.chunk_ms = c.chunk_ms
+),
+judged AS (
+  SELECT *, CASE WHEN fetch_id IS NULL THEN 'missing' WHEN http_status <> 200 THEN 'http_error'
+                 WHEN j IS NULL THEN 'bad_json' WHEN COALESCE(json_type(j, '$.series') <> 'ARRAY', true)
+                 THEN 'missing_key' END AS reason
+  FROM latest_fetch
+),
+raw_points AS (
+  SELECT filter_id, chunk_ms, region, resolution, unnest(CAST(json_extract(j, '$.series') AS JSON[])) AS p
+  FROM judged WHERE reason IS NULL
+),
+staged AS (
+  SELECT CASE s.category WHEN 'Generation' THEN 'generation' WHEN 'Load' THEN 'load' END AS target,
+         r.filter_id, date_trunc('second', epoch_ms(CAST(json_extract(p, '$[0]') AS BIGINT))) AS timestamp_utc
+  FROM raw_points r JOIN grid_series s ON s.filter_id = r.filter_id
+  WHERE {_valid_point('p')} AND json_type(p, '$[1]') <> 'NULL' AND CAST(json_extract(p, '$[0]') AS BIGINT) >= {CUTOFF_MS}
+),
+keys AS (SELECT DISTINCT target, filter_id, timestamp_utc FROM staged),
+existing AS (
+  SELECT 'generation' AS target, filter_id, timestamp_utc FROM grid_generation_raw
+  UNION ALL SELECT 'load', filter_id, timestamp_utc FROM grid_load_raw
+),
+targets(target) AS (VALUES ('generation'), ('load'))
+SELECT t.target,
+       (SELECT COUNT(*) FROM staged s WHERE s.target = t.target) AS batch_rows,
+       (SELECT COUNT(*) FROM keys k WHERE k.target = t.target AND NOT EXISTS (
+          SELECT 1 FROM existing e WHERE e.target = k.target AND e.filter_id = k.filter_id
+            AND e.timestamp_utc = k.timestamp_utc)) AS inserted,
+       (SELECT COUNT(*) FROM existing e WHERE e.target = t.target AND EXISTS (
+          SELECT 1 FROM keys k WHERE k.target = e.target AND k.filter_id = e.filter_id
+            AND k.timestamp_utc = e.timestamp_utc)) AS updated,
+       (SELECT COUNT(*) FROM judged j JOIN grid_series s ON s.filter_id = j.filter_id
+        WHERE j.reason IS NOT NULL
+          AND CASE s.category WHEN 'Generation' THEN 'generation' WHEN 'Load' THEN 'load' END = t.target)
+         AS rejected_chunks
+FROM targets t
+"""

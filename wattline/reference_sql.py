@@ -261,3 +261,11 @@ SELECT month, filter_name, energy_class, generation_mwh,
        generation_mwh / NULLIF(SUM(generation_mwh) OVER (PARTITION BY month), 0) * 100 AS share_pct
 FROM n
 """
+
+SEMANTIC_QUERY_SQL = f"""{_WITH_GOLD}
+SELECT date_trunc('month', timestamp_utc) AS period, grid_status,
+       SUM(renewable_mwh) / NULLIF(SUM(total_generation_mwh), 0) * 100 AS renewable_share_pct,
+       SUM(total_generation_mwh) - SUM(total_load_mwh) AS generation_load_delta_mwh,
+       AVG(avg_wind_speed) AS avg_avg_wind_speed, SUM(total_load_mwh) AS sum_total_load_mwh
+FROM g GROUP BY 1, 2 ORDER BY 1, 2
+"""
