@@ -52,9 +52,9 @@ def test_value_quantiles_have_close_ranks(spark, data_dir):
         f"UNION ALL SELECT 'load', filter_name, value_mwh FROM ({R.CLEAN_LOAD_SQL})",
         data_dir,
     )
-    groups = {k: sorted(g["value_mwh"]) for k, g in rows.groupby(["kind", rows["filter_name"].fillna("\0")])}
+    groups = {k: sorted(g["value_mwh"]) for k, g in rows.groupby(["kind", rows["filter_name"].fillna("<null name>")])}
     for r in Q.approx_value_quantiles(spark, data_dir).collect():
-        values = groups[(r.kind, "\0" if r.filter_name is None else r.filter_name)]
+        values = groups[(r.kind, "<null name>" if r.filter_name is None else r.filter_name)]
         assert r.n == len(values)
         for q, reported in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert _rank_ok(values, reported, q), (r.kind, r.filter_name, q)
