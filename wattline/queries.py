@@ -398,16 +398,17 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = ingest.prepare_bronze(spark, data_dir, root)
     out_root = f"{root}/layers"
 
+    tables = (("grid_generation_raw", GRID_RAW), ("grid_load_raw", GRID_RAW), ("weather_raw", WEATHER_RAW))
+
     def bronze_now() -> tuple[DataFrame, DataFrame, DataFrame]:
-        return tuple(
-            read_bronze(spark, paths[n], s)
-            for n, s in (("grid_generation_raw", GRID_RAW), ("grid_load_raw", GRID_RAW), ("weather_raw", WEATHER_RAW))
-        )
+        return tuple(read_bronze(spark, paths[n], s) for n, s in tables)
 
     refresh.full_gold_refresh(spark, *bronze_now(), out_root)
 
     def on_months(months: list) -> None:
-        refresh.refresh_months(spark, *bronze_now(), out_root, months, include_gold=True)
+        # Bronze keeps its month column here, so each refresh reads only the touched partitions.
+        with_month = tuple(read_partitioned(spark, paths[n], s) for n, s in tables)
+        refresh.refresh_months(spark, *with_month, out_root, months, include_gold=True)
 
     series = read_table(spark, data_dir, "grid_series")
     grid_landing = streams.landing_stream(spark, data_dir, CHUNK_PAYLOADS, "grid_chunk_payloads.parquet")
