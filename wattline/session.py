@@ -42,12 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     from the session.  Only when nothing is configured (a local test session)
     does the library pick a fresh local folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="wattline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        current = sc.getCheckpointDir()
+        # A folder set earlier in this session holds per-context subfolders; use its parent.
+        root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="wattline-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
