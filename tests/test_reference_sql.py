@@ -36,6 +36,7 @@ CASES = [
     ("renewable_share_rolling_week", Q.renewable_share_rolling_week, R.RENEWABLE_SHARE_ROLLING_WEEK_SQL),
     ("load_temperature_correlation", Q.load_temperature_correlation, R.LOAD_TEMPERATURE_CORRELATION_SQL),
     ("semantic_query", Q.semantic_query, R.SEMANTIC_QUERY_SQL),
+    ("load_profile_by_weekday", Q.load_profile_by_weekday, R.LOAD_PROFILE_BY_WEEKDAY_SQL),
     ("area_hourly_balance", Q.area_hourly_balance, R.AREA_HOURLY_BALANCE_SQL),
     ("generation_by_region_month", Q.generation_by_region_month, R.GENERATION_BY_REGION_MONTH_SQL),
     ("source_mix_monthly", Q.source_mix_monthly, R.SOURCE_MIX_MONTHLY_SQL),

@@ -587,3 +587,17 @@ SELECT t.target,
          AS rejected_chunks
 FROM targets t
 """
+
+WEATHER_GRID_DRIFT_SQL = f"""
+WITH cells AS (
+  SELECT location_name, latitude, longitude,
+         TRY_CAST(json_extract(j, '$.latitude') AS DOUBLE) AS cell_latitude,
+         TRY_CAST(json_extract(j, '$.longitude') AS DOUBLE) AS cell_longitude
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM {_distinct('weather_payloads')})
+  WHERE http_status = 200
+)
+SELECT location_name, latitude, longitude, COUNT(*) AS fetches,
+       COUNT(DISTINCT (cell_latitude, cell_longitude)) AS distinct_cells,
+       MAX(greatest(abs(cell_latitude - latitude), abs(cell_longitude - longitude))) AS max_drift_degrees
+FROM cells WHERE cell_latitude IS NOT NULL AND cell_longitude IS NOT NULL GROUP BY 1, 2, 3
+"""

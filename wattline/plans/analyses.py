@@ -312,3 +312,16 @@ def source_mix_monthly(generation_clean: DataFrame) -> DataFrame:
         "generation_mwh",
         (F.col("generation_mwh") / F.nullif(month_total, F.lit(0.0)) * F.lit(100.0)).alias("share_pct"),
     )
+
+
+def load_profile_by_weekday(gold: DataFrame) -> DataFrame:
+    """Mean hourly total load by day of week (1 = Sunday … 7 = Saturday) and UTC hour of day.
+
+    The demand profile against which a Tight or Critical hour can be judged.
+    """
+    return (
+        gold.filter(F.col("total_load_mwh").isNotNull())
+        .groupBy(F.dayofweek(TS).alias("day_of_week"), F.hour(TS).alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("hours"), F.avg("total_load_mwh").alias("avg_load_mwh"),
+             F.max("total_load_mwh").alias("max_load_mwh"))
+    )

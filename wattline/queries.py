@@ -466,3 +466,13 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.fetch_with_retry(
         replay, requests.replay_transport, concurrency=4, sleep=lambda s: None, raise_on_abort=False
     )
+
+
+# Added reports ------------------------------------------------------------------
+
+def load_profile_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.load_profile_by_weekday(gold_table(spark, data_dir))
+
+
+def weather_grid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.weather_grid_drift(read_table(spark, data_dir, "weather_payloads"))

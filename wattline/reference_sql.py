@@ -269,3 +269,9 @@ SELECT date_trunc('month', timestamp_utc) AS period, grid_status,
        AVG(avg_wind_speed) AS avg_avg_wind_speed, SUM(total_load_mwh) AS sum_total_load_mwh
 FROM g GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+LOAD_PROFILE_BY_WEEKDAY_SQL = f"""{_WITH_GOLD}
+SELECT CAST(dayofweek(timestamp_utc) + 1 AS INTEGER) AS day_of_week, CAST(hour(timestamp_utc) AS INTEGER) AS hour_of_day,
+       COUNT(*) AS hours, AVG(total_load_mwh) AS avg_load_mwh, MAX(total_load_mwh) AS max_load_mwh
+FROM g WHERE total_load_mwh IS NOT NULL GROUP BY 1, 2
+"""

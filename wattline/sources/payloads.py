@@ -343,3 +343,32 @@ def payload_quarantine(
     return out
 
 
+
+
+def weather_grid_drift(weather_payloads: DataFrame) -> DataFrame:
+    """Per requested place, the grid cells the provider snapped it to and the largest drift in degrees.
+
+    A place whose snapped cell changes between fetches, or drifts far from the
+    request, points at a moved or mistyped location.
+    """
+    cells = (
+        distinct_fetches(weather_payloads)
+        .filter(F.col("http_status") == 200)
+        .withColumn("v", _parsed())
+        .select(
+            "location_name",
+            "latitude",
+            "longitude",
+            F.try_variant_get("v", "$.latitude", "double").alias("cell_latitude"),
+            F.try_variant_get("v", "$.longitude", "double").alias("cell_longitude"),
+        )
+        .filter(F.col("cell_latitude").isNotNull() & F.col("cell_longitude").isNotNull())
+    )
+    drift = F.greatest(
+        F.abs(F.col("cell_latitude") - F.col("latitude")), F.abs(F.col("cell_longitude") - F.col("longitude"))
+    )
+    return cells.groupBy("location_name", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_distinct("cell_latitude", "cell_longitude").alias("distinct_cells"),
+        F.max(drift).alias("max_drift_degrees"),
+    )
