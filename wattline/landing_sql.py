@@ -601,3 +601,18 @@ SELECT location_name, latitude, longitude, COUNT(*) AS fetches,
        MAX(greatest(abs(cell_latitude - latitude), abs(cell_longitude - longitude))) AS max_drift_degrees
 FROM cells WHERE cell_latitude IS NOT NULL AND cell_longitude IS NOT NULL GROUP BY 1, 2, 3
 """
+
+FORECAST_REVISION_AUDIT_SQL = f"""WITH {_WEATHER_ROWS},
+f AS (
+  SELECT *, LAG(temperature_2m) OVER w AS previous, ROW_NUMBER() OVER w AS position,
+         COUNT(*) OVER (PARTITION BY location_name, timestamp_utc) AS n
+  FROM weather_rows WHERE timestamp_utc IS NOT NULL AND fetched_at < timestamp_utc
+  WINDOW w AS (PARTITION BY location_name, timestamp_utc ORDER BY fetched_at, fetch_id)
+)
+SELECT location_name, timestamp_utc, COUNT(*) AS forecasts,
+       COUNT(*) FILTER (WHERE position > 1 AND temperature_2m IS DISTINCT FROM previous) AS changes,
+       MAX(CASE WHEN position = 1 THEN temperature_2m END) AS first_temperature,
+       MAX(CASE WHEN position = n THEN temperature_2m END) AS last_temperature,
+       MAX(abs(temperature_2m - previous)) AS max_step
+FROM f GROUP BY 1, 2
+"""

@@ -476,3 +476,7 @@ def load_profile_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_grid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.weather_grid_drift(read_table(spark, data_dir, "weather_payloads"))
+
+
+def forecast_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.forecast_revision_audit(read_table(spark, data_dir, "weather_payloads"))
