@@ -11,3 +11,15 @@ from wattline.functions.columns import (
     renewable_share,
     week_start,
 )
+
+__all__ = [
+    "energy_class",
+    "epoch_ms_to_ntz",
+    "epoch_seconds",
+    "generation_load_delta",
+    "grid_status",
+    "is_whole_hour",
+    "month_start",
+    "renewable_share",
+    "week_start",
+]
