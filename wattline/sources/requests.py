@@ -36,6 +36,16 @@ def _plain(x: Column) -> Column:
     return F.regexp_replace(x.cast("decimal(20,10)").cast("string"), r"\.?0+$", "")
 
 
+def weather_request(latitude: str, longitude: str) -> Column:
+    """The forecast request for a place: its coordinates and the six hourly measures, in UTC."""
+    return F.concat(
+        F.lit("latitude="), _plain(F.col(latitude)),
+        F.lit("&longitude="), _plain(F.col(longitude)),
+        F.lit("&hourly=" + ",".join(WEATHER_MEASURES)),
+        F.lit(f"&timezone=UTC&past_days={WEATHER_PAST_DAYS}&forecast_days={WEATHER_FORECAST_DAYS}"),
+    )
+
+
 def request_plan(series: DataFrame, index_payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """Index requests per series, newest-chunk requests per series with a usable index, weather per place."""
     fid = F.col("filter_id").cast("string")
@@ -64,12 +74,7 @@ def request_plan(series: DataFrame, index_payloads: DataFrame, locations: DataFr
         F.lit(None).cast("long").alias("filter_id"),
         F.lit(None).cast("long").alias("chunk_ms"),
         "location_name",
-        F.concat(
-            F.lit("latitude="), _plain(F.col("latitude")),
-            F.lit("&longitude="), _plain(F.col("longitude")),
-            F.lit("&hourly=" + ",".join(WEATHER_MEASURES)),
-            F.lit(f"&timezone=UTC&past_days={WEATHER_PAST_DAYS}&forecast_days={WEATHER_FORECAST_DAYS}"),
-        ).alias("request"),
+        weather_request("latitude", "longitude").alias("request"),
     )
     return index.unionByName(chunk).unionByName(weather)
 
@@ -187,8 +192,9 @@ def landed_replay_requests(requests: DataFrame, index: DataFrame, chunks: DataFr
     chk = requests.filter(F.col("kind") == "chunk").join(
         latest(chunks, ["filter_id", "chunk_ms"]), ["filter_id", "chunk_ms"], "left"
     )
+    landed_weather = weather.withColumn("request", weather_request("latitude", "longitude"))
     wth = requests.filter(F.col("kind") == "weather").join(
-        latest(weather, ["location_name"]), "location_name", "left"
+        latest(landed_weather, ["location_name", "request"]), ["location_name", "request"], "left"
     )
     return idx.unionByName(chk).unionByName(wth)
 
