@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
-from wattline.plans import analyses, history, ingest, layers, models, refresh, semantic
+from wattline.plans import analyses, history, ingest, layers, models, monitoring, refresh, semantic
 from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.storage import read_partitioned
-from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, QUALITY_HISTORY, WEATHER_PAYLOADS, WEATHER_RAW
+from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, WEATHER_PAYLOADS, WEATHER_RAW
 from wattline.streaming import ingest as streams
 from wattline.session import new_work_dir
 from wattline.sources import payloads, requests
@@ -309,8 +309,7 @@ def full_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the six measurements and append them to a quality history table; returns the history."""
     path = new_work_dir(spark, "quality") + "/quality_history"
-    quality.dq_measurements(*_bronze(spark, data_dir), measured_at=SCHEDULED_AT).write.mode("append").parquet(path)
-    return spark.read.schema(QUALITY_HISTORY).parquet(path)
+    return monitoring.record_quality(spark, *_bronze(spark, data_dir), SCHEDULED_AT, path)
 
 
 def stage_conform(spark: SparkSession, data_dir: str) -> DataFrame:
