@@ -57,7 +57,7 @@ def series_revision_audit(chunk_payloads: DataFrame) -> DataFrame:
 def weather_forecast_error(weather_payloads: DataFrame) -> DataFrame:
     """Mean absolute error of stored forecasts by lead day, against the latest observed value.
 
-    The reference value of an hour is the row from its latest fetch, when that
+    The observed value of an hour is the row from its latest fetch, when that
     fetch came at or after the hour.  Every other fetch made before the hour
     is a forecast for it, with lead day ceil((hour - fetched_at) / 24 h).
     """
