@@ -59,16 +59,21 @@ def clustered_by_month(df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
     return df.repartitionByRange(F.col(PARTITION_COLUMN).asc_nulls_last(), F.col(ts).asc_nulls_last())
 
 
-def write_partitioned(df: DataFrame, path: str, ts: str = "timestamp_utc", replace_all: bool = True) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, ts: str = "timestamp_utc", replace_all: bool = True, clustered: bool = True
+) -> None:
     """Store a table partitioned by calendar month.
 
     ``replace_all`` replaces the whole table; otherwise only the month
     partitions present in ``df`` are rewritten (dynamic partition overwrite),
     which is how incremental refreshes and upserts leave other months alone.
+    ``clustered`` range-partitions rows first; tables with one row per
+    timestamp are small whatever the data volume and skip it.
     """
     mode = "static" if replace_all else "dynamic"
+    rows = with_month(df, ts)
     (
-        clustered_by_month(with_month(df, ts), ts)
+        (clustered_by_month(rows, ts) if clustered else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COLUMN)
