@@ -125,6 +125,10 @@ DECODE_WEATHER_SQL = f"""WITH {_WEATHER_ROWS}
 SELECT * FROM weather_rows
 """
 
+STAGE_WEATHER_SQL = f"""WITH {_WEATHER_ROWS}
+SELECT fetch_id, location_name, latitude, longitude, timestamp_utc, {", ".join(_MEASURES)} FROM weather_rows
+"""
+
 STAGE_CONFORM_SQL = f"""WITH {_CHUNK_POINTS}
 SELECT CASE s.category WHEN 'Generation' THEN 'generation' WHEN 'Load' THEN 'load' END AS target,
        p.fetch_id, p.filter_id, s.filter_name, p.region, p.resolution, p.timestamp_utc, p.value_mwh
@@ -397,13 +401,15 @@ def _grid_end_state(target: str, table: str) -> str:
     return f"""
 {target}_final AS (
   SELECT t.record_id, t.filter_id, t.filter_name, t.region, t.resolution, t.timestamp_utc,
-         CASE WHEN l.filter_id IS NULL THEN t.value_mwh ELSE l.value_mwh END AS value_mwh, t.ingested_at
+         CASE WHEN l.filter_id IS NULL THEN t.value_mwh ELSE l.value_mwh END AS value_mwh,
+         CASE WHEN l.filter_id IS NULL THEN t.ingested_at ELSE TIMESTAMP '2026-04-01 00:00:00' END AS ingested_at
   FROM {table} t LEFT JOIN latest l
     ON l.target = '{target}' AND l.timestamp_utc = t.timestamp_utc AND l.filter_id = t.filter_id
   UNION ALL
   SELECT (SELECT COALESCE(MAX(record_id), 0) FROM {table})
            + ROW_NUMBER() OVER (ORDER BY l.timestamp_utc NULLS LAST, l.filter_id, l.fetched_at, l.fetch_id),
-         l.filter_id, l.filter_name, l.region, l.resolution, l.timestamp_utc, l.value_mwh, l.fetched_at
+         l.filter_id, l.filter_name, l.region, l.resolution, l.timestamp_utc, l.value_mwh,
+         TIMESTAMP '2026-04-01 00:00:00'
   FROM latest l
   WHERE l.target = '{target}' AND NOT EXISTS (
     SELECT 1 FROM {table} t WHERE t.timestamp_utc = l.timestamp_utc AND t.filter_id = l.filter_id)
@@ -427,9 +433,10 @@ weather_usable AS (
     WHERE http_status = 200 AND json_type(j, '$.hourly.time') = 'ARRAY')
 ),
 weather_latest AS (
-  SELECT * FROM weather_usable WHERE timestamp_utc IS NOT NULL
+  SELECT * REPLACE (FIRST_VALUE(latitude) OVER places AS latitude, FIRST_VALUE(longitude) OVER places AS longitude)
+  FROM weather_usable WHERE timestamp_utc IS NOT NULL
+  WINDOW places AS (PARTITION BY timestamp_utc, location_name ORDER BY fetched_at, fetch_id)
   QUALIFY ROW_NUMBER() OVER (PARTITION BY timestamp_utc, location_name ORDER BY fetched_at DESC, fetch_id DESC) = 1
-  UNION ALL SELECT * FROM weather_usable WHERE timestamp_utc IS NULL
 ),
 weather_final AS (
   SELECT t.record_id, t.location_name, t.latitude, t.longitude, t.timestamp_utc,
@@ -605,14 +612,14 @@ FROM cells WHERE cell_latitude IS NOT NULL AND cell_longitude IS NOT NULL GROUP
 FORECAST_REVISION_AUDIT_SQL = f"""WITH {_WEATHER_ROWS},
 f AS (
   SELECT *, LAG(temperature_2m) OVER w AS previous, ROW_NUMBER() OVER w AS position,
-         COUNT(*) OVER (PARTITION BY location_name, timestamp_utc) AS n
+         COUNT(*) OVER (PARTITION BY location_name, latitude, longitude, timestamp_utc) AS n
   FROM weather_rows WHERE timestamp_utc IS NOT NULL AND fetched_at < timestamp_utc
-  WINDOW w AS (PARTITION BY location_name, timestamp_utc ORDER BY fetched_at, fetch_id)
+  WINDOW w AS (PARTITION BY location_name, latitude, longitude, timestamp_utc ORDER BY fetched_at, fetch_id)
 )
-SELECT location_name, timestamp_utc, COUNT(*) AS forecasts,
+SELECT location_name, latitude, longitude, timestamp_utc, COUNT(*) AS forecasts,
        COUNT(*) FILTER (WHERE position > 1 AND temperature_2m IS DISTINCT FROM previous) AS changes,
        MAX(CASE WHEN position = 1 THEN temperature_2m END) AS first_temperature,
        MAX(CASE WHEN position = n THEN temperature_2m END) AS last_temperature,
        MAX(abs(temperature_2m - previous)) AS max_step
-FROM f GROUP BY 1, 2
+FROM f GROUP BY 1, 2, 3, 4
 """

@@ -133,7 +133,8 @@ def series_completeness(generation_raw: DataFrame, load_raw: DataFrame) -> DataF
     )
     lo = F.greatest(F.col("month"), F.col("first"))
     hi = F.least(add_months_minus_hour(F.col("month")), F.col("last"))
-    expected = F.when(hi >= lo, F.timestamp_diff("HOUR", lo, hi) + 1).otherwise(F.lit(0))
+    # A series without any whole hour has no span, so nothing is expected of it.
+    expected = F.when(F.col("first").isNotNull() & (hi >= lo), F.timestamp_diff("HOUR", lo, hi) + 1).otherwise(F.lit(0))
     return monthly.join(bounds, ["source", "filter_id"], "left").select(
         "source",
         "filter_id",

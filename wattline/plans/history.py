@@ -217,7 +217,8 @@ def forecast_revision_audit(weather_payloads: DataFrame) -> DataFrame:
     """Per place and hour, how often the stored temperature forecast changed before the hour arrived.
 
     Forecast rows are decoded rows fetched before their hour.  Successive
-    forecasts of one (place, hour), in fetch order, are compared; a change
+    forecasts of one (place, hour), in fetch order, are compared; places that share a
+    name are told apart by their coordinates.  A change
     between a value and null counts.  The window is partitioned by place and
     hour, so it holds only the fetches that covered that hour.
     """
@@ -226,12 +227,13 @@ def forecast_revision_audit(weather_payloads: DataFrame) -> DataFrame:
     rows = P.decode_weather(weather_payloads).filter(
         F.col("timestamp_utc").isNotNull() & (F.col("fetched_at") < F.col("timestamp_utc"))
     )
-    w = Window.partitionBy("location_name", "timestamp_utc").orderBy("fetched_at", "fetch_id")
+    place = ["location_name", "latitude", "longitude"]
+    w = Window.partitionBy(*place, "timestamp_utc").orderBy("fetched_at", "fetch_id")
     stepped = rows.withColumn("previous", F.lag("temperature_2m").over(w)).withColumn(
         "position", F.row_number().over(w)
     )
     changed = (F.col("position") > 1) & ~F.col("temperature_2m").eqNullSafe(F.col("previous"))
-    return stepped.groupBy("location_name", "timestamp_utc").agg(
+    return stepped.groupBy(*place, "timestamp_utc").agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.count_if(changed).alias("changes"),
         F.min_by("temperature_2m", F.struct("fetched_at", "fetch_id")).alias("first_temperature"),

@@ -206,16 +206,30 @@ def decode_grid_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_grid_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points a backfill loads; the chunks it rejects are written beside them with their reasons."""
     index, chunks, _, _ = _landing(spark, data_dir)
-    return payloads.decode_grid_history(index, chunks, payloads.DEFAULT_CUTOFF_MS)[0]
+    points, rejects = payloads.decode_grid_history(index, chunks, payloads.DEFAULT_CUTOFF_MS)
+    rejects.write.parquet(f"{new_work_dir(spark, 'decode-history')}/rejected_chunks")
+    return points
 
 
 def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.decode_weather(read_table(spark, data_dir, "weather_payloads"))
+    """Typed weather rows; responses that cannot be decoded are written beside them with their reasons."""
+    landed = read_table(spark, data_dir, "weather_payloads")
+    bad = payloads.weather_reasons(landed).filter(F.col("reason").isNotNull())
+    report = bad.select("fetch_id", "fetched_at", "location_name", "reason")
+    report.write.parquet(f"{new_work_dir(spark, 'decode-weather')}/unreadable_responses")
+    return payloads.decode_weather(landed)
+
+
+def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded weather points in the staging schema; an over-long place name fails the batch."""
+    return ingest.stage_weather(payloads.decode_weather(read_table(spark, data_dir, "weather_payloads")))
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.payload_quarantine(*_landing(spark, data_dir))
+    """Write the responses that cannot be decoded apart from the valid ones, and list them."""
+    return payloads.write_quarantine(*_landing(spark, data_dir), new_work_dir(spark, "quarantine"))
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +382,7 @@ def stream_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = ingest.prepare_bronze(spark, data_dir, root)
     landing = streams.landing_stream(spark, data_dir, CHUNK_PAYLOADS, "grid_chunk_payloads.parquet")
     series = read_table(spark, data_dir, "grid_series")
-    _run(streams.start_grid_stream(spark, landing, series, _stream_targets(root, "grid", paths)))
+    _run(streams.start_grid_stream(spark, landing, series, _stream_targets(root, "grid", paths), now=SCHEDULED_AT))
     gen = read_bronze(spark, paths["grid_generation_raw"], GRID_RAW).select(F.lit("generation").alias("target"), "*")
     load = read_bronze(spark, paths["grid_load_raw"], GRID_RAW).select(F.lit("load").alias("target"), "*")
     return gen.unionByName(load)
@@ -411,7 +425,7 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     series = read_table(spark, data_dir, "grid_series")
     grid_landing = streams.landing_stream(spark, data_dir, CHUNK_PAYLOADS, "grid_chunk_payloads.parquet")
-    _run(streams.start_grid_stream(spark, grid_landing, series, _stream_targets(root, "grid", paths), on_months))
+    _run(streams.start_grid_stream(spark, grid_landing, series, _stream_targets(root, "grid", paths), on_months, now=SCHEDULED_AT))
     weather_landing = streams.landing_stream(spark, data_dir, WEATHER_PAYLOADS, "weather_payloads.parquet")
     _run(streams.start_weather_stream(spark, weather_landing, _stream_targets(root, "weather", paths), on_months))
     like = layers.build_silver(*bronze_now())

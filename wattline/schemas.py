@@ -90,23 +90,8 @@ WEATHER_PAYLOADS = T.StructType([
 ])
 
 # Staging schemas: what a loader hands to the merge (no id, no audit time).
-GRID_STAGE = T.StructType([f for f in GRID_RAW.fields if f.name not in ("record_id", "ingested_at")])
 WEATHER_STAGE = T.StructType([f for f in WEATHER_RAW.fields if f.name not in ("record_id", "ingested_at")])
 
-# Body schemas for from_json.  Points are read as strings so that one bad
-# value does not null the whole array; they are cast after exploding.
-INDEX_BODY = T.StructType([T.StructField("timestamps", T.ArrayType(T.LongType()))])
-CHUNK_BODY = T.StructType([T.StructField("series", T.ArrayType(T.ArrayType(T.StringType())))])
-WEATHER_BODY = T.StructType([
-    T.StructField(
-        "hourly",
-        T.StructType(
-            [T.StructField("time", T.ArrayType(T.StringType()))]
-            + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in WEATHER_MEASURES]
-        ),
-    )
-])
-
 QUALITY_HISTORY = T.StructType([
     T.StructField("measured_at", NTZ),
     T.StructField("table_name", T.StringType()),

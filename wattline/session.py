@@ -39,14 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach, so it is read
-    from the session.  Only when nothing is configured (a local test session)
-    does the library pick a fresh local folder of its own.
+    from the session.  Only when nothing is configured in a local session does
+    the library pick a fresh local folder of its own; on a cluster that is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         # A folder set earlier in this session holds per-context subfolders; use its parent.
+        if not current and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="wattline-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -21,13 +21,24 @@ DEFAULT_CUTOFF_MS = 1704067200000
 # A series chunk covers one week of hourly points.
 CHUNK_SPAN_MS = 168 * 3600 * 1000
 
-# Quarantine reasons, in the order they are tested.
-REASONS = ("http_error", "bad_json", "missing_key", "uneven_arrays", "unknown_series", "bad_point")
-
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
-    """One row per fetch_id; rows sharing a fetch_id are exact copies (replays)."""
-    return payloads.dropDuplicates(["fetch_id"])
+    """One row per fetch_id; rows sharing a fetch_id are exact copies (replays).
+
+    Few fetches are repeated.  Their ids are found on the id column alone, and only their rows
+    are shuffled; all other response bodies stay where they were read.
+    """
+    repeated = payloads.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("fetch_id")
+    single = payloads.join(repeated, "fetch_id", "left_anti")
+    copies = payloads.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return single.unionByName(copies).select(*payloads.columns)
+
+
+def latest_fetches(payloads: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest fetch (by fetched_at, then fetch_id) of each key, chosen without reading bodies."""
+    newest = payloads.groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("x"))
+    chosen = payloads.join(newest.select(F.col("x.fetch_id").alias("fetch_id")), "fetch_id", "left_semi")
+    return chosen.dropDuplicates(["fetch_id"]).select(*payloads.columns)
 
 
 def _parsed() -> Column:
@@ -64,8 +75,8 @@ def with_index_list(index_payloads: DataFrame) -> DataFrame:
 def usable_index_lists(index_payloads: DataFrame) -> DataFrame:
     """Fetches with status 200 whose body parses and holds a timestamps array."""
     return (
-        with_index_list(distinct_fetches(index_payloads))
-        .filter((F.col("http_status") == 200) & F.col("chunk_list").isNotNull())
+        with_index_list(distinct_fetches(index_payloads.filter(F.col("http_status") == 200)))
+        .filter(F.col("chunk_list").isNotNull())
     )
 
 
@@ -183,8 +194,8 @@ def explode_points(with_points: DataFrame, keep: list[str]) -> DataFrame:
 
 def decoded_chunk_points(chunk_payloads: DataFrame) -> DataFrame:
     """Points of every usable chunk fetch, with fetch time and epoch ms (internal shape)."""
-    usable = with_chunk_points(distinct_fetches(chunk_payloads)).filter(
-        (F.col("http_status") == 200) & F.col("points").isNotNull()
+    usable = with_chunk_points(distinct_fetches(chunk_payloads.filter(F.col("http_status") == 200))).filter(
+        F.col("points").isNotNull()
     )
     return explode_points(
         usable, ["fetch_id", "fetched_at", "filter_id", "region", "resolution", "chunk_ms"]
@@ -244,8 +255,8 @@ def with_weather_arrays(weather_payloads: DataFrame) -> DataFrame:
 
 def decode_weather_rows(weather_payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded weather rows of every usable fetch, and the fetches with uneven or missing arrays."""
-    parsed = with_weather_arrays(distinct_fetches(weather_payloads)).filter(
-        (F.col("http_status") == 200) & F.col("time").isNotNull()
+    parsed = with_weather_arrays(distinct_fetches(weather_payloads.filter(F.col("http_status") == 200))).filter(
+        F.col("time").isNotNull()
     )
     errors = parsed.filter(~F.col("arrays_even")).select(
         "fetch_id", "fetched_at", "location_name", F.lit("uneven_arrays").alias("reason")
@@ -343,6 +354,18 @@ def payload_quarantine(
     return out
 
 
+def write_quarantine(
+    index_payloads: DataFrame, chunk_payloads: DataFrame, weather_payloads: DataFrame, series: DataFrame, folder: str
+) -> DataFrame:
+    """Split landed responses: ``folder``/quarantine lists the bad ones, ``folder``/valid/<table> holds the others unchanged."""
+    landed = {"grid_index_payloads": index_payloads, "grid_chunk_payloads": chunk_payloads, "weather_payloads": weather_payloads}
+    payload_quarantine(index_payloads, chunk_payloads, weather_payloads, series).write.parquet(f"{folder}/quarantine")
+    bad = index_payloads.sparkSession.read.parquet(f"{folder}/quarantine")
+    for source, rows in landed.items():
+        ids = bad.filter(F.col("source") == source).select("fetch_id")
+        rows.join(ids, "fetch_id", "left_anti").select(*rows.columns).write.parquet(f"{folder}/valid/{source}")
+    return bad
+
 
 
 def weather_grid_drift(weather_payloads: DataFrame) -> DataFrame:

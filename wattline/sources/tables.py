@@ -49,14 +49,13 @@ def with_month(df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, month_key(F.col(ts)))
 
 
-def clustered_by_month(df: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
-    """Range-partition rows on (month, time) so each write task holds a contiguous span.
+def clustered_by_month(df: DataFrame) -> DataFrame:
+    """Bring rows of a month together, so that few tasks write files for each month.
 
-    Every task then writes files for only one or two months, instead of every
-    task writing a small file into every month; partition sizes stay even
-    however large a month is, and AQE may merge small ranges.
+    Adaptive execution splits a month, or a single hour, that is larger than a task should
+    hold, and merges small ones.
     """
-    return df.repartitionByRange(F.col(PARTITION_COLUMN).asc_nulls_last(), F.col(ts).asc_nulls_last())
+    return df.hint("rebalance", PARTITION_COLUMN)
 
 
 def write_partitioned(
@@ -67,20 +66,15 @@ def write_partitioned(
     ``replace_all`` replaces the whole table; otherwise only the month
     partitions present in ``df`` are rewritten (dynamic partition overwrite),
     which is how incremental refreshes and upserts leave other months alone.
-    ``clustered`` range-partitions rows first; tables with one row per
+    ``clustered`` gathers rows by month first; tables with one row per
     timestamp are small whatever the data volume and skip it.
     """
     mode = "static" if replace_all else "dynamic"
     rows = with_month(df, ts)
     (
-        (clustered_by_month(rows, ts) if clustered else rows)
+        (clustered_by_month(rows) if clustered else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Store a small, unpartitioned result table, replacing earlier contents."""
-    df.write.mode("overwrite").parquet(path)
