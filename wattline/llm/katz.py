@@ -251,7 +251,7 @@ def _totals(answers: DataFrame) -> tuple[Counts, list[list[np.ndarray]]]:
     return Counts(tokens, kinds, tuple(of_count)), rows
 
 
-def score_documents(docs: DataFrame, chunk_tokens: int = 3_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, chunk_tokens: int = 1_500_000) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, held_out boolean, any others), learning from rows not held out.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
