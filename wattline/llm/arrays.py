@@ -56,7 +56,7 @@ class WordTable(dict):
     Python worker, it serves all tasks that the worker runs.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000) -> None:
         super().__init__()
         self.encode, self.limit = encode, limit
         self._reset()
