@@ -63,7 +63,7 @@ def merge_key_duplicates(generation_raw: DataFrame, load_raw: DataFrame, weather
 
     def disagree(col: str) -> Column:
         n = F.count(F.lit(1))
-        return (F.count_distinct(col) > 1) | ((F.count(col) > 0) & (F.count(col) < n))
+        return F.coalesce(F.min(col) != F.max(col), F.lit(False)) | ((F.count(col) > 0) & (F.count(col) < n))
 
     grid = [
         raw.filter(_ts().isNotNull())

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import sys
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -46,20 +48,28 @@ def weather_request(latitude: str, longitude: str) -> Column:
     )
 
 
-def request_plan(series: DataFrame, index_payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """Index requests per series, newest-chunk requests per series with a usable index, weather per place."""
-    fid = F.col("filter_id").cast("string")
-    index = series.select(
+def index_requests(series: DataFrame) -> DataFrame:
+    """One request per series for the list of its chunks."""
+    return series.select(
         F.lit("index").alias("kind"),
         "filter_id",
         F.lit(None).cast("long").alias("chunk_ms"),
         F.lit(None).cast("string").alias("location_name"),
-        F.concat_ws("/", fid, F.col("region"), F.lit("index_hour.json")).alias("request"),
+        F.concat_ws("/", F.col("filter_id").cast("string"), F.col("region"), F.lit("index_hour.json")).alias("request"),
     )
-    newest = P.latest_index_list(index_payloads).select(
+
+
+def newest_chunks(index_payloads: DataFrame) -> DataFrame:
+    """(filter_id, chunk_ms): the last chunk that each series' latest usable index names."""
+    return P.latest_index_list(index_payloads).select(
         "filter_id", F.try_element_at(F.col("chunk_list"), F.lit(-1)).alias("chunk_ms")
     ).filter(F.col("chunk_ms").isNotNull() & (F.col("chunk_ms") != 0))
-    chunk = series.join(newest, "filter_id").select(
+
+
+def chunk_requests(series: DataFrame, chunks: DataFrame) -> DataFrame:
+    """One request per chunk of ``chunks`` (filter_id, chunk_ms) whose series is known."""
+    fid = F.col("filter_id").cast("string")
+    return series.join(chunks, "filter_id").select(
         F.lit("chunk").alias("kind"),
         "filter_id",
         "chunk_ms",
@@ -69,14 +79,23 @@ def request_plan(series: DataFrame, index_payloads: DataFrame, locations: DataFr
             F.col("chunk_ms").cast("string"), F.lit(".json"),
         ).alias("request"),
     )
-    weather = locations.select(
+
+
+def weather_requests(locations: DataFrame) -> DataFrame:
+    """One forecast request per place."""
+    return locations.select(
         F.lit("weather").alias("kind"),
         F.lit(None).cast("long").alias("filter_id"),
         F.lit(None).cast("long").alias("chunk_ms"),
         "location_name",
         weather_request("latitude", "longitude").alias("request"),
     )
-    return index.unionByName(chunk).unionByName(weather)
+
+
+def request_plan(series: DataFrame, index_payloads: DataFrame, locations: DataFrame) -> DataFrame:
+    """Index requests per series, newest-chunk requests per series with a usable index, weather per place."""
+    chunks = chunk_requests(series, newest_chunks(index_payloads))
+    return index_requests(series).unionByName(chunks).unionByName(weather_requests(locations))
 
 
 @dataclass(frozen=True)
@@ -84,15 +103,19 @@ class RetryPolicy:
     attempts: int
     pause_seconds: float
     on_failure: str  # "abort" fails the run, "skip" drops the request
+    spacing_seconds: float = 0.0  # rest after each request, whatever its outcome
 
 
 # Grid index and chunk requests are tried once and a failure aborts the run;
 # weather requests get three attempts five seconds apart and a failure skips the place.
+# Connections rest half a second after each grid request.
 DEFAULT_POLICIES = {
-    "index": RetryPolicy(1, 0.5, "abort"),
-    "chunk": RetryPolicy(1, 0.5, "abort"),
+    "index": RetryPolicy(1, 0.0, "abort", spacing_seconds=0.5),
+    "chunk": RetryPolicy(1, 0.0, "abort", spacing_seconds=0.5),
     "weather": RetryPolicy(3, 5.0, "skip"),
 }
+# A history load asks for many chunks and goes on without those that fail.
+HISTORY_POLICIES = {**DEFAULT_POLICIES, "chunk": RetryPolicy(1, 0.0, "skip", spacing_seconds=0.3)}
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -116,6 +139,26 @@ class FetchAborted(RuntimeError):
 Transport = Callable[[dict], tuple[int, str | None]]
 
 
+@dataclass(frozen=True)
+class HttpTransport:
+    """Answers grid requests from below ``grid_base`` and weather requests from ``weather_base``."""
+
+    grid_base: str
+    weather_base: str
+    timeout_seconds: float = 30.0
+    user_agent: str = "wattline"
+    opener: Callable = urllib.request.urlopen
+
+    def __call__(self, row: dict) -> tuple[int, str | None]:
+        address = f"{self.weather_base}?{row['request']}" if row["kind"] == "weather" else f"{self.grid_base}/{row['request']}"
+        request = urllib.request.Request(address, headers={"User-Agent": self.user_agent})
+        try:
+            with self.opener(request, timeout=self.timeout_seconds) as response:
+                return response.status, response.read().decode()
+        except urllib.error.HTTPError as error:
+            return error.code, None
+
+
 def fetch_with_retry(
     requests: DataFrame,
     transport: Transport,
@@ -150,6 +193,8 @@ def fetch_with_retry(
                         break
                     if attempt < policy.attempts:
                         sleep(policy.pause_seconds)
+                if policy.spacing_seconds:
+                    sleep(policy.spacing_seconds)
                 if error is None:
                     outcome = "landed"
                 elif policy.on_failure == "abort":

@@ -39,6 +39,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return spark.createDataFrame([], schema)
 
 
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where ``read_table`` finds a table; for one that does not exist yet, the folder to write it to."""
+    path = f"{root}/{name}.parquet"
+    return path if _try_read(spark, path, TABLE_SCHEMAS[name]) is not None else f"{root}/{name}"
+
+
 def bronze_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three Bronze tables: grid generation, grid load and weather."""
     return {name: read_table(spark, root, name) for name in ("grid_generation_raw", "grid_load_raw", "weather_raw")}
