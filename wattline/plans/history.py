@@ -30,15 +30,20 @@ def late_points(chunk_payloads: DataFrame, late_after_hours: int = 168) -> DataF
 
 def series_revision_audit(chunk_payloads: DataFrame) -> DataFrame:
     """Points whose published value changed between fetches, with first and last value and time."""
-    order = F.struct("fetched_at", "fetch_id")
-    return (
+    seen = F.struct("fetched_at", "fetch_id", "value_mwh")
+    # A fetch publishes one value per point, so the fetches of a point are those of its values.
+    values = (
         P.decoded_chunk_points(chunk_payloads)
-        .groupBy("filter_id", "timestamp_utc")
+        .groupBy("filter_id", "timestamp_utc", "value_mwh")
+        .agg(F.count(F.lit(1)).alias("fetches"), F.min(seen).alias("first"), F.max(seen).alias("last"))
+    )
+    return (
+        values.groupBy("filter_id", "timestamp_utc")
         .agg(
-            F.count_distinct("fetch_id").alias("fetches"),
-            F.count_distinct("value_mwh").alias("distinct_values"),
-            F.min_by(F.struct("value_mwh", "fetched_at"), order).alias("first"),
-            F.max_by(F.struct("value_mwh", "fetched_at"), order).alias("last"),
+            F.sum("fetches").alias("fetches"),
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
         .filter(F.col("distinct_values") >= 2)
         .select(
