@@ -122,9 +122,11 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as ``mix`` says; rows with no copy go."""
     copies = mix.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    same = _same(F.col("doc_id"), F.col("_id")) & _same(F.col("source"), F.col("_source")) & (size == F.col("_size"))
-    repeated = docs.join(copies.where("copies > 0"), same)
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    # Each row travels whole in one column, so that its own columns may have any names.
+    rows = docs.select(F.struct("*").alias("_row"), size.alias("_words"))
+    same = _same(F.col("_row.doc_id"), F.col("_id")) & _same(F.col("_row.source"), F.col("_source")) & (F.col("_words") == F.col("_size"))
+    repeated = rows.join(copies.where("copies > 0"), same)
+    return repeated.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
