@@ -155,6 +155,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.drop_toxic(table, table.limit(0)).count() == table.count()
 
 
+def test_toxicity_by_how_often_a_beginning_occurs(spark):
+    picks = random.Random(6)
+    rows = []
+    for i in range(600):
+        # Made-up insults: different words with one beginning, which clean texts hold once.
+        insults = [f"grob{picks.randint(0, 10**6)}" for _ in range(6 if i % 5 == 0 else 1)]
+        rows.append((i, " ".join([*(f"w{picks.randint(0, 200)}" for _ in range(200)), *insults]), int(i % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(table, toxicity.fit_toxicity(table, table.where("doc_id % 2 = 0"))).where("doc_id % 2 = 1").toPandas()
+    assert (scored[scored.toxic == 1].toxicity >= 0.7).mean() > 0.95
+    assert (scored[scored.toxic == 0].toxicity < 0.7).all()
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     model = os.path.join(FOLDER, "piece_bpe_32k.model")

@@ -1,10 +1,10 @@
 """Toxicity scores learned by weak supervision.
 
-Many voters look at a text: lexicon entries (beginnings of words that labelled toxic texts use
-and clean ones hardly do), and patterns such as insults said to a person, shouting or masked
+Many voters look at a text: lexicon entries (beginnings of words that labelled toxic texts use,
+or use often, and clean ones hardly do), and patterns such as insults said to a person, shouting or masked
 swear words.  A generative label model estimates how often each voter fires on toxic and on clean texts, and
 how strongly voters depend on each other, and turns their votes and the given labels into a
-probability per text.  A linear classifier over the beginnings of words learns these
+probability per text.  A linear classifier over the beginnings of words and how often they occur learns these
 probabilities; it is what scores the documents, so it also reads words that no voter knows.
 """
 
@@ -25,6 +25,8 @@ from wattline.llm.arrays import WordTable
 #: Buckets of hashed word beginnings, and the lengths of the beginnings.
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6, 12)
+#: A beginning that two or more words share has a further feature for each of these it reaches: one in so many words of the text.
+ONE_IN = (200, 100, 50)
 
 #: Patterns that vote for toxicity: an insult said to a person, masked swear words, shouting, threats.
 PATTERNS = (
@@ -54,9 +56,19 @@ _WORDS = WordTable(word_features)
 
 
 def text_features(texts: list[str | None]) -> list[np.ndarray]:
-    """The distinct features of each whole text, sorted."""
-    ids, lengths = _WORDS.of_texts((t or "" for t in texts), lambda t: set(t.split()))
-    return [np.unique(x) for x in np.split(ids, np.cumsum(lengths)[:-1])] if len(lengths) else []
+    """The distinct features of each whole text, sorted: its words' beginnings, and how frequent they are.
+
+    Clean texts may hold a word or two with a beginning that toxic ones use all the time, so presence alone does not tell them apart.
+    """
+    found = []
+    for cut in range(0, len(texts), 500):
+        words = [(t or "").split() for t in texts[cut : cut + 500]]
+        ids, lengths = _WORDS.of_texts(words, list)
+        for own, split in zip(np.split(ids, np.cumsum(lengths)[:-1]), words, strict=True):
+            kinds, count = np.unique(own, return_counts=True)
+            often = [(kinds[(count > 1) & (count * n >= len(split))] + k * (BUCKETS // 4)) % BUCKETS for k, n in enumerate(ONE_IN, 1)]
+            found.append(np.unique(np.concatenate([kinds, *often])))
+    return found
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, trust: float = 0.98, rounds: int = 20) -> np.ndarray:
