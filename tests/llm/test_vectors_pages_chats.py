@@ -107,3 +107,21 @@ def test_control_strings_survive_the_template(spark):
     assert [(t.role, t.text) for t in row.turns] == [(r, t or "") for _, _, r, t in rows]
     assert row.loss_text == "".join(t or "" for t in texts[1::2])
     assert row.formatted.count("<|") == 2 * len(texts) and "[INST]" not in row.formatted
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='with-sidebar'><article><p>Kept text</p></article></div>",
+        "<body><main><div class='sidebar-layout'><article><p>Kept text</p></article></div></main>",
+        "<head><title>Title</title><meta name='a'><body><article><p>Kept text</p></article>",
+        "<head><title>Title</title><article><p>Kept text</p></article>",
+    ],
+)
+def test_article_in_named_layouts_and_after_an_open_head(page):
+    assert main_text.blocks(page) == [("Kept text", main_text.ARTICLE, 2, 0)]
+
+
+def test_articles_among_comments_stay_outside():
+    page = "<div class='sidebar-layout'><div id='comments'><article><p>A comment</p></article></div></div>"
+    assert main_text.blocks(page) == [("A comment", main_text.FRAME, 2, 0)]

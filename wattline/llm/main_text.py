@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Page parts: 0 none known, 1 article, 2 navigation, notices, adverts, forms, comments and the like.
 OPEN, ARTICLE, FRAME = 0, 1, 2
+#: Counts as FRAME, but only by a name that layouts also give to what surrounds the article: an <article> or <main> in it is one.
+AROUND = 3
 _FRAME_TAGS = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "figcaption", "label"}
 _ARTICLE_TAGS = {"article", "main"}
 #: Words in a class, id or role that name a page part outside the article.
@@ -29,13 +31,17 @@ _FRAME_NAMES = re.compile(
     r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them whose elements hold articles of their own, such as comments and teasers.
+_OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|recommended|related|replies|reply|sponsor\w*|widget)(?=$|[\s_-])", re.IGNORECASE)
+#: Names that say what an element has beside or in it, not what it is: with-sidebar, has-header.
+_HAS = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
 _ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:-?(?:body|content|text))?(?=$|[\s_-])", re.IGNORECASE)
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags that end an open paragraph or list item, as browsers do.
 _ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|head|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -67,7 +73,7 @@ def blocks(page: str | None) -> list[tuple[str, int, int, int]]:
         nonlocal linked
         text = " ".join("".join(texts).split())
         if text:
-            found.append((text, part(), len(text.split()), linked))
+            found.append((text, min(part(), FRAME), len(text.split()), linked))
         texts.clear()
         linked = 0
 
@@ -103,12 +109,17 @@ def blocks(page: str | None) -> list[tuple[str, int, int, int]]:
         if tag in _VOID:
             continue
         inside = part()
-        names = " ".join(x or y or z for x, y, z in _NAMED.findall(token[4] or ""))
-        if inside != FRAME and tag not in ("html", "body"):
+        names = _HAS.sub("", " ".join(x or y or z for x, y, z in _NAMED.findall(token[4] or "")))
+        if inside == AROUND:
+            if tag in _FRAME_TAGS or _OTHER_TEXTS.search(names):
+                inside = FRAME
+            elif tag in _ARTICLE_TAGS and not _FRAME_NAMES.search(names):
+                inside = ARTICLE
+        elif inside != FRAME and tag not in ("html", "head", "body"):
             if tag in _ARTICLE_TAGS or inside == OPEN and _ARTICLE_NAMES.search(names) and not _FRAME_NAMES.search(names):
                 inside = ARTICLE
             elif (tag in _FRAME_TAGS and not (tag in ("header", "figcaption") and inside == ARTICLE)) or _FRAME_NAMES.search(names):
-                inside = FRAME
+                inside = FRAME if tag in _FRAME_TAGS or _OTHER_TEXTS.search(names) else AROUND
         stack.append((tag, inside))
     add(page[at:])
     close()
