@@ -22,6 +22,7 @@ from wattline.llm.arrays import WordTable, spans
 
 MARK = "▁"  # stands for a space inside pieces
 NO_RANK = np.iinfo(np.int32).max
+PART = 100  # characters of a long word that are merged together at first
 
 
 class PieceEncoder:
@@ -60,6 +61,49 @@ class PieceEncoder:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words, number of ids per word)."""
+        long = [i for i, w in enumerate(words) if len(w) > 2 * PART]
+        if not long:
+            return self._to_bytes(*self.merge(words), len(words))
+        whole = {i: self.merge_long(words[i]) for i in long}
+        sym, word = self.merge(["" if i in whole else w for i, w in enumerate(words)])
+        word = np.concatenate([word, *(np.full(len(found), i) for i, found in whole.items())])
+        sym = np.concatenate([sym, *whole.values()])
+        order = np.argsort(word, kind="stable")
+        return self._to_bytes(sym[order], word[order], len(words))
+
+    def merge_long(self, text: str) -> np.ndarray:
+        """Symbols of one long word, in time proportional to its length.
+
+        The word is cut into parts that are merged apart and then joined two by two.  Only the
+        symbols around a joint can change: they are merged again with more and more neighbours
+        until the outermost ones stay as they were.  This is exact, as a row of symbols is the
+        merged form of its text if every two neighbours are.
+        """
+        sym, part = self.merge([text[i : i + PART] for i in range(0, len(text), PART)])
+        parts = np.split(sym, np.flatnonzero(np.diff(part)) + 1)
+        while len(parts) > 1:
+            pairs = list(zip(parts[::2], parts[1::2], strict=False))
+            joined: list = [None] * len(pairs)
+            open_joints, reach = list(range(len(pairs))), 4
+            while open_joints:
+                near = [np.concatenate([pairs[i][0][-reach:], pairs[i][1][:reach]]) for i in open_joints]
+                sym, word = self.merge(["".join(map(self.text_of, n.tolist())) for n in near])
+                still = []
+                for i, old, new in zip(open_joints, near, np.split(sym, np.flatnonzero(np.diff(word)) + 1), strict=True):
+                    a, b = pairs[i]
+                    if (reach >= len(a) or new[0] == old[0]) and (reach >= len(b) or new[-1] == old[-1]):
+                        joined[i] = np.concatenate([a[:-reach], new, b[reach:]])
+                    else:
+                        still.append(i)
+                open_joints, reach = still, 2 * reach
+            parts = joined + parts[2 * len(pairs) :]
+        return parts[0]
+
+    def text_of(self, symbol: int) -> str:
+        return self.library.id_to_piece(symbol) if symbol < self.chars else chr(symbol - self.chars)
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols that no merge is left for, in order, and the number of each one's word."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         sym = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         word = np.repeat(np.arange(len(words)), lengths)
@@ -89,7 +133,7 @@ class PieceEncoder:
             sym, word = sym[~left], word[~left]
         sym, word = np.concatenate([*done_symbols, sym]), np.concatenate([*done_words, word])
         order = np.argsort(word, kind="stable")
-        return self._to_bytes(sym[order], word[order], len(words))
+        return sym[order], word[order]
 
     def _to_bytes(self, sym: np.ndarray, word: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters that are no piece by the pieces of their UTF-8 bytes."""
