@@ -139,3 +139,25 @@ def grid_status_classifier(gold: DataFrame) -> DataFrame:
     )
 
 
+def load_forecast_day_ahead(gold: DataFrame) -> DataFrame:
+    """Forecast each hour's total load a day ahead, for the latest fifth of the hours.
+
+    The load of the hour a day before is scaled by the usual change into this day of the week, the median
+    ratio over the training hours.  Ratios keep the forecast right when new series shift the level of the load,
+    which misleads a regression on older hours.  Where the day before is missing, the load two or seven
+    days before stands in, and without these the training hours' mean for the hour of day, then their overall mean.
+    """
+    rows = gold.filter(F.col("total_load_mwh").isNotNull()).select("timestamp_utc", F.col("total_load_mwh").alias("actual_mwh"))
+    lagged = _with_calendar(rows)
+    for days in (1, 2, 7):
+        later = (F.col("timestamp_utc") + F.make_dt_interval(F.lit(days))).alias("timestamp_utc")
+        lagged = lagged.join(rows.select(later, F.col("actual_mwh").alias(f"before_{days}")), "timestamp_utc", "left")
+    train, test = time_split(lagged)
+    ratio = F.when(F.col("before_1") > 0, F.col("actual_mwh") / F.col("before_1"))
+    changes = train.groupBy("day_of_week").agg(F.percentile_approx(ratio, 0.5).alias("change"))
+    usual = train.groupBy("hour_of_day").agg(F.avg("actual_mwh").alias("usual"))
+    overall = train.agg(F.avg("actual_mwh")).first()[0] or 0.0
+    # One row per day of the week and per hour of the day.
+    known = test.join(F.broadcast(changes), "day_of_week", "left").join(F.broadcast(usual), "hour_of_day", "left")
+    scaled = F.col("before_1") * F.coalesce("change", F.lit(1.0))
+    return known.select("timestamp_utc", "actual_mwh", F.coalesce(scaled, "before_2", "before_7", "usual", F.lit(overall)).alias("predicted_mwh"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
-from wattline.plans import analyses, history, ingest, layers, models, monitoring, refresh, semantic
+from wattline.plans import analyses, history, ingest, layers, lineage, models, monitoring, rebuild, refresh, repair, semantic
 from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.storage import read_partitioned
 from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, WEATHER_PAYLOADS, WEATHER_RAW
@@ -493,3 +493,26 @@ def weather_grid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.forecast_revision_audit(read_table(spark, data_dir, "weather_payloads"))
+
+
+# Recovery and repair ------------------------------------------------------------
+
+def gold_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly energy-weather table rebuilt from landed responses alone, with new Bronze and Silver tables beside it."""
+    return rebuild.gold_from_landing(spark, ingest.Landing.read(spark, data_dir), new_work_dir(spark, "gold-from-landing"))
+
+
+def trace_bronze_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed fetch behind every Bronze row, whether they agree, and how many newer fetches there are."""
+    chunks, weather = read_table(spark, data_dir, "grid_chunk_payloads"), read_table(spark, data_dir, "weather_payloads")
+    return lineage.trace_bronze_to_fetch(*_bronze(spark, data_dir), chunks, weather)
+
+
+def repair_bronze_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write Bronze tables with one row per merge key, archive the other rows, and list those."""
+    return repair.repair_duplicates(spark, *_bronze(spark, data_dir), new_work_dir(spark, "repair-duplicates"))
+
+
+def load_forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total load of the latest fifth of the hours, forecast from loads at least a day older."""
+    return models.load_forecast_day_ahead(gold_table(spark, data_dir))
