@@ -6,14 +6,16 @@ import json
 import sys
 import tempfile
 import urllib.error
+from collections import Counter
 
-import pytest
 from pyspark import cloudpickle
 
+from tests.compare import duck
 from tests.test_hourly_ingest import C0, H, _bronze, _chunk_body, _weather_body
+from wattline import queries as Q
 from wattline.plans import ingest, landing
 from wattline.plans.bronze import read_bronze
-from wattline.schemas import GRID_RAW, GRID_SERIES, WEATHER_LOCATIONS, WEATHER_RAW
+from wattline.schemas import GRID_RAW, GRID_SERIES, INDEX_PAYLOADS, WEATHER_LOCATIONS, WEATHER_RAW
 from wattline.sources import requests as R
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,16 +69,65 @@ def test_fetched_responses_reach_bronze_with_one_request_each(spark):
 
     landing.land_newest(spark, root, _provider(f"{root}/log"), sleep=lambda s: None)
     ids = [r.fetch_id for r in ingest.Landing.read(spark, root).index.collect()]
-    assert sorted(ids) == [1, 2, 3, 4]
+    assert len(ids) == len(set(ids)) == 4
 
 
-def test_failed_index_is_landed_and_stops_the_run(spark):
+def test_failed_index_stops_no_other_series(spark):
     root, _ = _root(spark)
-    with pytest.raises(R.FetchAborted):
-        landing.land_newest(spark, root, _provider(f"{root}/log", {"2/DE/index_hour.json"}), sleep=lambda s: None)
+    landing.land_newest(spark, root, _provider(f"{root}/log", {"2/DE/index_hour.json"}), sleep=lambda s: None)
     landed = ingest.Landing.read(spark, root)
     assert {r.filter_id: r.http_status for r in landed.index.collect()} == {1: 200, 2: 500}
-    assert landed.chunks.isEmpty()
+    assert [r.chunk_ms for r in landed.chunks.collect()] == [C0 + 2 * WEEK]
+
+
+def test_responses_land_beside_a_table_of_one_file(spark, tmp_path):
+    root, _ = _root(spark)
+    old = spark.createDataFrame([(7, dt.datetime(2024, 1, 1), 1, "DE", "hour", 200, "{}")], INDEX_PAYLOADS)
+    old.toPandas().astype({"fetched_at": "datetime64[us]"}).to_parquet(f"{root}/grid_index_payloads.parquet")
+    landing.land_newest(spark, root, _provider(f"{root}/log"), sleep=lambda s: None)
+    landed = ingest.Landing.read(spark, root).index.collect()
+    assert len(landed) == 3 and sum(r.fetch_id == 7 for r in landed) == 1
+
+
+def _answers(data_dir, name, keys):
+    """The newest landed response of each key, as plain Python rows."""
+    rows = duck(f"SELECT * FROM {name} ORDER BY fetched_at, fetch_id", data_dir).to_dict("records")
+    return {tuple(r[k] for k in keys): (r["http_status"], r["body"] if isinstance(r["body"], str) else None) for r in rows}
+
+
+def _list(answer):
+    try:
+        found = json.loads(answer[1]) if answer[0] == 200 and answer[1] else {}
+    except ValueError:
+        return []
+    return found.get("timestamps") or []
+
+
+def test_fetch_queries_ask_for_what_the_indexes_name(spark, odd_dir):
+    index = _answers(odd_dir, "grid_index_payloads", ["filter_id"])
+    chunks = _answers(odd_dir, "grid_chunk_payloads", ["filter_id", "chunk_ms"])
+    weather = _answers(odd_dir, "weather_payloads", ["location_name", "latitude", "longitude"])
+    series, places = duck("FROM grid_series", odd_dir), duck("FROM weather_locations", odd_dir)
+    none = (404, None)
+    expected = Counter()
+    history = Counter()
+    for fid, region in zip(series.filter_id, series.region, strict=True):
+        answer = index.get((fid,), none)
+        expected["grid_index_payloads", fid, region, None, *answer] += 1
+        listed = _list(answer)
+        for chunk in [listed[-1]] if listed and listed[-1] else []:
+            expected["grid_chunk_payloads", fid, region, chunk, *chunks.get((fid, chunk), none)] += 1
+        for chunk in {c for c in listed if c and c >= 1704067200000}:
+            history["grid_chunk_payloads", fid, region, chunk, *chunks.get((fid, chunk), none)] += 1
+    history += Counter({k: n for k, n in expected.items() if k[0] == "grid_index_payloads"})
+    for place in zip(places.location_name, places.latitude, places.longitude, strict=True):
+        status, body = weather.get(place, none)
+        expected["weather_payloads", *place, 1 if status == 200 else 3, status, body] += 1
+    grid = lambda r: (r.source, r.filter_id, r.region, r.chunk_ms, r.http_status, r.body)
+    place = lambda r: (r.source, r.location_name, r.latitude, r.longitude, r.attempts, r.http_status, r.body)
+    found = Q.fetch_hourly_responses(spark, odd_dir).collect()
+    assert Counter(place(r) if r.source == "weather_payloads" else grid(r) for r in found) == expected
+    assert Counter(map(grid, Q.fetch_backfill_responses(spark, odd_dir).collect())) == history
 
 
 def test_history_goes_on_without_a_failed_chunk(spark):

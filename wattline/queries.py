@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
 from wattline.plans import analyses, history, ingest, layers, lineage, models, monitoring, rebuild, refresh, repair, semantic
+from wattline.plans import landing as fetching
 from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.storage import read_partitioned
 from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, WEATHER_PAYLOADS, WEATHER_RAW
@@ -481,6 +482,28 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _replay(spark: SparkSession, data_dir: str):
+    """Answers requests with the responses already landed in ``data_dir``."""
+    index, chunks, weather, _ = _landing(spark, data_dir)
+    return lambda plan: requests.landed_replay_requests(plan, index, chunks, weather)
+
+
+def fetch_hourly_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and land what an hourly run needs, with landed responses standing in for the providers."""
+    return fetching.land_newest(
+        spark, data_dir, requests.replay_transport, landing_root=new_work_dir(spark, "hourly-responses"),
+        attach=_replay(spark, data_dir), sleep=lambda s: None,
+    )
+
+
+def fetch_backfill_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and land the grid history since 2024, with landed responses standing in for the providers."""
+    return fetching.land_history(
+        spark, data_dir, requests.replay_transport, landing_root=new_work_dir(spark, "backfill-responses"),
+        attach=_replay(spark, data_dir), sleep=lambda s: None,
+    )
+
+
 # Added reports ------------------------------------------------------------------
 
 def load_profile_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

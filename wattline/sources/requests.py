@@ -81,14 +81,15 @@ def chunk_requests(series: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def weather_requests(locations: DataFrame) -> DataFrame:
-    """One forecast request per place."""
+def weather_requests(locations: DataFrame, keep_place: bool = False) -> DataFrame:
+    """One forecast request per place, with its coordinates in columns of their own if asked for."""
     return locations.select(
         F.lit("weather").alias("kind"),
         F.lit(None).cast("long").alias("filter_id"),
         F.lit(None).cast("long").alias("chunk_ms"),
         "location_name",
         weather_request("latitude", "longitude").alias("request"),
+        *(["latitude", "longitude"] if keep_place else []),
     )
 
 
@@ -166,15 +167,18 @@ def fetch_with_retry(
     policies: dict[str, RetryPolicy] | None = None,
     sleep: Callable[[float], None] = time.sleep,
     raise_on_abort: bool = True,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Landed responses for a request table.
 
     ``transport(row)`` gets the request row as a dict and returns
     ``(http_status, body)``; an exception counts as a failed attempt.  The
     outcome is 'landed', 'skipped' or 'aborted'.  With ``raise_on_abort`` an
-    aborting failure fails the Spark job (and so the run).
+    aborting failure fails the Spark job (and so the run).  ``carried`` names
+    further request columns to return.
     """
     policies = policies or DEFAULT_POLICIES
+    schema = T.StructType([*RESPONSE_SCHEMA.fields, *(requests.schema[c] for c in carried)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -204,7 +208,7 @@ def fetch_with_retry(
                 else:
                     outcome = "skipped"
                 out.append({
-                    **{k: row.get(k) for k in ("kind", "filter_id", "chunk_ms", "location_name", "request")},
+                    **{k: row.get(k) for k in ("kind", "filter_id", "chunk_ms", "location_name", "request", *carried)},
                     "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                     "http_status": status,
                     "body": body,
@@ -212,12 +216,12 @@ def fetch_with_retry(
                     "outcome": outcome,
                     "error": error,
                 })
-            yield pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
+            yield pd.DataFrame(out, columns=schema.fieldNames())
 
     # Ship this module's code with the task, so executors need no installed copy of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spread = requests.repartition(concurrency)
-    return spread.mapInPandas(run, RESPONSE_SCHEMA)
+    return spread.mapInPandas(run, schema)
 
 
 def landed_replay_requests(requests: DataFrame, index: DataFrame, chunks: DataFrame, weather: DataFrame) -> DataFrame:
@@ -226,21 +230,21 @@ def landed_replay_requests(requests: DataFrame, index: DataFrame, chunks: DataFr
     The replay transport then answers each request from ``landed_status`` and
     ``landed_body``; a request with nothing landed answers 404.
     """
-    order = F.struct("fetched_at", "fetch_id")
-
     def latest(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(F.max_by(F.struct("http_status", "body"), order).alias("r")).select(
-            *keys, F.col("r.http_status").alias("landed_status"), F.col("r.body").alias("landed_body")
-        )
+        answer = [F.col("http_status").alias("landed_status"), F.col("body").alias("landed_body")]
+        return P.latest_fetches(df, keys).select(*keys, *answer)
 
     idx = requests.filter(F.col("kind") == "index").join(latest(index, ["filter_id"]), "filter_id", "left")
     chk = requests.filter(F.col("kind") == "chunk").join(
         latest(chunks, ["filter_id", "chunk_ms"]), ["filter_id", "chunk_ms"], "left"
     )
-    landed_weather = weather.withColumn("request", weather_request("latitude", "longitude"))
-    wth = requests.filter(F.col("kind") == "weather").join(
-        latest(landed_weather, ["location_name", "request"]), ["location_name", "request"], "left"
-    )
+    wth = requests.filter(F.col("kind") == "weather")
+    if {"latitude", "longitude"} <= set(requests.columns):
+        place = ["location_name", "latitude", "longitude"]
+        wth = wth.join(latest(weather, place), place, "left")
+    else:
+        landed_weather = weather.withColumn("request", weather_request("latitude", "longitude"))
+        wth = wth.join(latest(landed_weather, ["location_name", "request"]), ["location_name", "request"], "left")
     return idx.unionByName(chk).unionByName(wth)
 
 

@@ -3,6 +3,7 @@
 A table lives under ``<root>/<name>.parquet`` (one file or a folder) or
 ``<root>/<name>`` (a folder written by this library, partitioned by month).
 A table that does not exist yet reads as empty, so a first run needs no setup.
+A landing table can have both: files loaded earlier, and a folder to which later runs add theirs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from wattline.functions.columns import month_key
 from wattline.schemas import TABLE_SCHEMAS
 
 PARTITION_COLUMN = "month"
+LANDING_TABLES = ("grid_index_payloads", "grid_chunk_payloads", "weather_payloads")
 
 
 def _try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -32,17 +34,16 @@ def _try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan one table with its fixed schema; a missing table is an empty DataFrame."""
     schema = schema or TABLE_SCHEMAS[name]
+    found = None
     for path in (f"{root}/{name}.parquet", f"{root}/{name}"):
         df = _try_read(spark, path, schema)
-        if df is not None:
-            return df.select(*[F.col(f.name) for f in schema.fields])
-    return spark.createDataFrame([], schema)
-
-
-def table_path(spark: SparkSession, root: str, name: str) -> str:
-    """Where ``read_table`` finds a table; for one that does not exist yet, the folder to write it to."""
-    path = f"{root}/{name}.parquet"
-    return path if _try_read(spark, path, TABLE_SCHEMAS[name]) is not None else f"{root}/{name}"
+        if df is None:
+            continue
+        df = df.select(*[F.col(f.name) for f in schema.fields])
+        if name not in LANDING_TABLES:
+            return df
+        found = df if found is None else found.unionByName(df)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def bronze_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
