@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
-from wattline.plans import analyses, history, ingest, layers, lineage, models, monitoring, rebuild, refresh, repair, semantic
+from wattline.plans import analyses, history, ingest, layers, lineage, models, monitoring, publish, rebuild, refresh, repair, semantic
 from wattline.plans import landing as fetching
 from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.storage import read_partitioned
@@ -333,10 +333,10 @@ def stage_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One hourly run as of the latest landed chunk fetch, over a copy of the Bronze tables."""
+    """One hourly run as of the latest landed chunk fetch, over a copy of the Bronze tables, published as a whole."""
     root = new_work_dir(spark, "hourly-ingest")
-    paths = ingest.prepare_bronze(spark, data_dir, root)
-    return ingest.hourly_ingest(spark, ingest.Landing.read(spark, data_dir), paths)
+    publish.publish_tables(spark, root, bronze_tables(spark, data_dir))
+    return publish.hourly_run(spark, ingest.Landing.read(spark, data_dir), root)
 
 
 def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
