@@ -1,5 +1,7 @@
 """Embedding, page and chat operators on small made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -125,3 +127,51 @@ def test_article_in_named_layouts_and_after_an_open_head(page):
 def test_articles_among_comments_stay_outside():
     page = "<div class='sidebar-layout'><div id='comments'><article><p>A comment</p></article></div></div>"
     assert main_text.blocks(page) == [("A comment", main_text.FRAME, 2, 0)]
+
+
+W = " ".join(["word"] * 40)
+
+
+@pytest.fixture(scope="module")
+def tree(spark):
+    return main_text.train_tree(spark)
+
+
+@pytest.mark.parametrize(
+    ("page", "kept"),
+    [
+        ("<article><h2 id='social-impact'>Head</h2><h2 id='menu'>Menu</h2><p>Text</p></article>", ["Head", "Menu", "Text"]),
+        (f"<article><p>{W}</p><section id='related-work'><h3>Related</h3><p>{W}</p></section></article>", [W, "Related", W]),
+        (f"<article><p>{W}</p><div class='related-reading'><h3>More</h3><p><a>Another text here</a></p></div></article>", [W]),
+        (f"<article><p>Text</p><div class='comments'><p>{W}</p></div></article>", ["Text"]),
+        ("<article><p title='it's'>Text one</p><p>Don't</p></article>", ["Text one", "Don't"]),
+        ('<article><p>see <a href="x"">link</a> <a title="a>b">end</a></p></article>', ["see link end"]),
+        ("<article><p>a</p><svg/><p>b</p><svg><title>no</title></svg><p>c <svg><text>no</text></svg>d</p></article>", ["a", "b", "c d"]),
+        ("<article><title-card>a</title-card><p>b</article>", ["a", "b"]),
+        (f"<ul><li><a>Home page</a><li><a>News</a></ul><div>Follow us</div><ul><li><a>A b c</a></ul><h1>Title</h1><div>{W}</div><div>Copyright 2020 A company of this name</div>", ["Title", W]),
+        (f"<div>{W}</div><div><a>{W}</a></div>", [W]),
+    ],
+)
+def test_article_text_is_kept_whole(tree, page, kept):
+    found = main_text.blocks(page)
+    shapes = main_text.features([b[1:] for b in found])
+    assert [b[0] for b, x in zip(found, shapes, strict=True) if main_text.is_main(tree, x)] == kept
+
+
+def test_tree_judges_unclear_blocks_by_their_neighbours(tree):
+    def used(node):
+        return {node[0]} | used(node[2]) | used(node[3]) if isinstance(node, tuple) else set()
+
+    assert used(tree) & {3, 4, 5, 6}
+    numbers = np.random.default_rng(1)
+    for part in (main_text.ARTICLE, main_text.FRAME):
+        for _ in range(2000):
+            words, density = numbers.integers(0, 300, 3), numbers.random(3)
+            assert main_text.is_main(tree, [part, words[0] + 1, density[0], words[1], density[1], words[2], density[2]]) == (part == main_text.ARTICLE)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<div>", "<p>x", "<a b=\"'", "<svg>", "<script>", "</ ", "&"])
+def test_time_grows_with_the_page(piece):
+    start = time.process_time()
+    main_text.blocks(piece * 100_000)
+    assert time.process_time() - start < 20
