@@ -175,3 +175,10 @@ def test_time_grows_with_the_page(piece):
     start = time.process_time()
     main_text.blocks(piece * 100_000)
     assert time.process_time() - start < 20
+
+
+def test_every_vector_length_is_searched(spark):
+    rows = [(i, [float(i)] * (2 if i % 3 else 3)) for i in range(1, 31)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(vectors, vectors.where("vec_id in (3, 4)"), k=2).collect()}
+    assert found == {(3, 1): 30, (3, 2): 27, (4, 1): 29, (4, 2): 28}

@@ -16,7 +16,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.storage import stored
@@ -147,18 +147,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, dimensions: int
 
     Both have vec_id and embedding; others are ignored.  A query is not its own neighbour.
     Ties go to the smaller vec_id.  Null vectors or ids, zero vectors and those with null or
-    non-finite components take no part, nor do vectors whose length is not the most common
-    one.  A query without any candidate has no rows.  The tree is fitted on ``sample`` points; all points are indexed.
+    non-finite components take no part.  Vectors of different lengths have no inner product, so each
+    length is searched by itself.  A query without any candidate has no rows.  The tree is fitted on ``sample`` points
+    of each length; all points are indexed.
     """
-    spark = vectors.sparkSession
     clean = lambda df: df.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     vectors, queries = clean(vectors), clean(queries).withColumn("bound", F.lit(float("-inf")))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    lengths = vectors.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows"), F.max(norm).alias("longest"))
-    top = lengths.orderBy(F.desc("rows"), "n").first()
-    if top is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors, queries = (df.where(F.size("embedding") == top.n) for df in (vectors, queries))
+    lengths = vectors.groupBy(F.size("embedding").alias("n")).agg(F.max(norm).alias("longest")).collect()
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for top in lengths:
+        same = F.size("embedding") == top.n
+        part = _nearest_of_length(vectors.where(same), queries.where(same), top, k, dimensions, confidence, leaves, sample, seed)
+        found = part if len(lengths) == 1 else found.unionByName(part)
+    return found
+
+
+def _nearest_of_length(vectors: DataFrame, queries: DataFrame, top: Row, k: int, dimensions: int, confidence: float, leaves: int, sample: int, seed: int) -> DataFrame:
+    """Search among vectors with ``top.n`` components, the largest of length ``top.longest``."""
     planes = np.random.default_rng(seed).standard_normal((top.n + 1, dimensions))
     chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toArrow()
     tree = fit_tree(_project(matrix(chosen["embedding"]), top.longest, planes, as_query=False), leaves)
