@@ -215,12 +215,17 @@ def decode_grid_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed weather rows; responses that cannot be decoded are written beside them with their reasons."""
-    landed = read_table(spark, data_dir, "weather_payloads")
-    bad = payloads.weather_reasons(landed).filter(F.col("reason").isNotNull())
-    report = bad.select("fetch_id", "fetched_at", "location_name", "reason")
-    report.write.parquet(f"{new_work_dir(spark, 'decode-weather')}/unreadable_responses")
-    return payloads.decode_weather(landed)
+    """Typed weather rows; responses that cannot be decoded are written beside them with their reasons.
+
+    Each body is parsed once: its arrays are stored with the reason, and both results come from there.
+    """
+    folder = new_work_dir(spark, "decode-weather")
+    checked = payloads.weather_reasons(read_table(spark, data_dir, "weather_payloads")).drop("body")
+    checked.write.parquet(f"{folder}/checked_responses")
+    checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked_responses")
+    report = checked.filter(F.col("reason").isNotNull()).select("fetch_id", "fetched_at", "location_name", "reason")
+    report.write.parquet(f"{folder}/unreadable_responses")
+    return payloads.weather_points(checked.filter(F.col("reason").isNull()))
 
 
 def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:

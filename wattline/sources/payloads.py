@@ -160,10 +160,7 @@ def cutoff_straddling_chunks(
 
 def latest_chunk_fetch(chunk_payloads: DataFrame) -> DataFrame:
     """Per (filter_id, chunk_ms), the landing row with the greatest (fetched_at, fetch_id)."""
-    cols = [c for c in chunk_payloads.columns if c not in ("filter_id", "chunk_ms")]
-    return chunk_payloads.groupBy("filter_id", "chunk_ms").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("x")
-    ).select("filter_id", "chunk_ms", *[F.col(f"x.{c}").alias(c) for c in cols])
+    return latest_fetches(chunk_payloads, ["filter_id", "chunk_ms"])
 
 
 def with_chunk_points(chunk_payloads: DataFrame) -> DataFrame:
@@ -261,8 +258,12 @@ def decode_weather_rows(weather_payloads: DataFrame) -> tuple[DataFrame, DataFra
     errors = parsed.filter(~F.col("arrays_even")).select(
         "fetch_id", "fetched_at", "location_name", F.lit("uneven_arrays").alias("reason")
     )
-    good = parsed.filter(F.col("arrays_even"))
-    rows = good.select(
+    return weather_points(parsed.filter(F.col("arrays_even"))), errors
+
+
+def weather_points(parsed: DataFrame) -> DataFrame:
+    """One row per hour of responses whose arrays were found and are of equal length."""
+    return parsed.select(
         "fetch_id", "fetched_at", "location_name", "latitude", "longitude",
         *[f"a_{m}" for m in WEATHER_MEASURES],
         F.posexplode("time").alias("pos", "t"),
@@ -275,7 +276,6 @@ def decode_weather_rows(weather_payloads: DataFrame) -> tuple[DataFrame, DataFra
         F.regexp_replace("t", "T", " ").try_cast("timestamp_ntz").alias("timestamp_utc"),
         *[F.get(F.col(f"a_{m}"), F.col("pos")).alias(m) for m in WEATHER_MEASURES],
     )
-    return rows, errors
 
 
 def decode_weather(weather_payloads: DataFrame) -> DataFrame:
