@@ -147,6 +147,8 @@ def _add_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
     """Answer each chunk with the number and the total count of its words; numbers are unique over all parts."""
     for part, rows in _gathered(batches, "part"):
         kinds, place = np.unique(np.concatenate([r[2][0] for r in rows]), return_inverse=True)
+        if len(kinds) * parts > 1 << 32:
+            raise OverflowError("more distinct words than 32-bit numbers can tell apart")
         totals = np.bincount(place, np.concatenate([r[2][1] for r in rows]), len(kinds)).astype(np.int64)
         yield _row(TOTALS, part, _sums(totals))
         start = 0
