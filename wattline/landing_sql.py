@@ -8,7 +8,7 @@ enumerates them one by one.
 
 from __future__ import annotations
 
-from wattline.reference_sql import _RENEWABLE
+from wattline.reference_sql import _RENEWABLE, GOLD_SQL
 
 CUTOFF_MS = 1704067200000
 _NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
@@ -465,8 +465,6 @@ WHERE len(ts) > 0 AND ts[len(ts)] <> 0
 
 
 def _stream_gold() -> str:
-    from wattline.reference_sql import GOLD_SQL
-
     gold = (
         GOLD_SQL.replace("grid_generation_raw", "generation_final")
         .replace("grid_load_raw", "load_final")
@@ -623,3 +621,58 @@ SELECT location_name, latitude, longitude, timestamp_utc, COUNT(*) AS forecasts,
        MAX(abs(temperature_2m - previous)) AS max_step
 FROM f GROUP BY 1, 2, 3, 4
 """
+
+ENERGY_BY_KNOWN_FORECAST_SQL = f"""WITH {_WEATHER_ROWS},
+known AS (
+  SELECT * FROM weather_rows WHERE fetched_at <= timestamp_utc - INTERVAL 6 HOUR
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY location_name, latitude, longitude, timestamp_utc ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT g.timestamp_utc, ANY_VALUE(g.wind_onshore_mwh + g.wind_offshore_mwh) AS wind_mwh, ANY_VALUE(g.solar_mwh) AS solar_mwh,
+       COUNT(*) AS places, AVG(temperature_2m) AS forecast_temperature, AVG(wind_speed_10m) AS forecast_wind_speed,
+       AVG(shortwave_radiation) AS forecast_solar_radiation
+FROM ({GOLD_SQL}) g JOIN known k ON g.timestamp_utc = k.timestamp_utc GROUP BY g.timestamp_utc
+"""
+
+_VERSIONS = f"""
+placed AS (
+  SELECT fetch_id, fetched_at, filter_id, unnest(CAST(json_extract(j, '$.series') AS JSON[])) AS p,
+         generate_subscripts(CAST(json_extract(j, '$.series') AS JSON[]), 1) AS pos
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j FROM {_distinct('grid_chunk_payloads')})
+  WHERE http_status = 200 AND json_type(j, '$.series') = 'ARRAY'
+),
+readings AS (
+  SELECT filter_id, date_trunc('second', epoch_ms(CAST(json_extract(p, '$[0]') AS BIGINT))) AS timestamp_utc, fetched_at,
+         CAST(json_extract(p, '$[1]') AS DOUBLE) AS value_mwh
+  FROM placed WHERE {_valid_point('p')} AND json_type(p, '$[1]') <> 'NULL'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY filter_id, timestamp_utc, fetched_at ORDER BY fetch_id DESC, pos DESC) = 1
+),
+changes AS (
+  SELECT *, LAG(value_mwh) OVER w IS DISTINCT FROM value_mwh AS starts
+  FROM readings WINDOW w AS (PARTITION BY filter_id, timestamp_utc ORDER BY fetched_at)
+),
+numbered AS (
+  SELECT *, SUM(starts::INT) OVER (PARTITION BY filter_id, timestamp_utc ORDER BY fetched_at) AS run FROM changes
+),
+runs AS (
+  SELECT filter_id, timestamp_utc, ANY_VALUE(value_mwh) AS value_mwh, MIN(fetched_at) AS valid_from, COUNT(*) AS fetches
+  FROM numbered GROUP BY filter_id, timestamp_utc, run
+),
+versions AS (
+  SELECT *, LEAD(valid_from) OVER (PARTITION BY filter_id, timestamp_utc ORDER BY valid_from) AS valid_to FROM runs
+)"""
+
+GRID_VALUE_HISTORY_SQL = f"WITH {_VERSIONS} SELECT * FROM versions"
+
+MONTHLY_RESTATEMENTS_SQL = f"""WITH {_VERSIONS},
+dated AS (
+  SELECT v.* REPLACE (greatest(v.value_mwh, 0) AS value_mwh), s.filter_name, CAST(date_trunc('month', timestamp_utc) AS TIMESTAMP) AS month,
+         date_trunc('month', timestamp_utc) + INTERVAL 1 MONTH + INTERVAL 168 HOUR AS report
+  FROM versions v JOIN grid_series s ON v.filter_id = s.filter_id WHERE s.category = 'Generation'
+),
+current_values AS (SELECT * FROM dated WHERE valid_to IS NULL),
+reported AS (SELECT * FROM dated WHERE valid_from <= report AND (valid_to IS NULL OR valid_to > report))
+SELECT c.month, c.filter_name, COALESCE(SUM(r.value_mwh), 0) AS reported_mwh, COALESCE(SUM(c.value_mwh - r.value_mwh), 0) AS revised_mwh,
+       COALESCE(SUM(CASE WHEN r.value_mwh IS NULL THEN c.value_mwh END), 0) AS added_mwh, SUM(c.value_mwh) AS current_mwh
+FROM current_values c LEFT JOIN reported r ON c.filter_id = r.filter_id AND c.timestamp_utc = r.timestamp_utc
+GROUP BY 1, 2
+"""

@@ -28,23 +28,32 @@ def latest_fetch_time(landing: Landing) -> dt.datetime | None:
     return times.agg(F.max("fetched_at")).first()[0]
 
 
-def bronze_from_landing(landing: Landing, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """The three Bronze tables as known at ``as_of``, by default with every landed response.
+def known_rows(landing: Landing, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The rows of the three Bronze tables as known at ``as_of``, without record ids and audit times.
 
     Each key has one row: its latest value known by then, under the region or coordinates of
-    its first fetch.  The audit time is that of the fetch that set the value.
+    its first fetch.
     """
     known = F.lit(True) if as_of is None else F.col("fetched_at") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     points = stage_conform(P.decoded_chunk_points(landing.chunks.filter(known)), landing.series).drop("chunk_ms")
     weather = P.decode_weather(landing.weather.filter(known))
-    start = F.lit(0).cast("long")
     tables = {}
     for target, name in BRONZE.items():
         spec, rows = (WEATHER_MERGE, weather) if target == "weather" else (GRID_MERGE, points.filter(F.col("target") == target).drop("target"))
-        tables[name] = number_inserts(fold_points(rows, spec, ORDER), spec, start, "fetched_at")
+        tables[name] = fold_points(rows, spec, ORDER)
     return tables
 
 
+def bronze_from_landing(landing: Landing, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The three Bronze tables as known at ``as_of``, by default with every landed response.
+
+    The audit time of a row is that of the fetch that set its value.
+    """
+    specs = {name: WEATHER_MERGE if target == "weather" else GRID_MERGE for target, name in BRONZE.items()}
+    start = F.lit(0).cast("long")
+    return {name: number_inserts(rows, specs[name], start, "fetched_at") for name, rows in known_rows(landing, as_of).items()}
+
+
 def gold_from_landing(spark: SparkSession, landing: Landing, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Rebuild Bronze, Silver and Gold under ``root``, a new folder, and return the stored Gold table.
 

@@ -1,4 +1,4 @@
-"""Restoring the intended grain of Bronze tables that hold several rows for one merge key."""
+"""Repairs of stored Bronze tables: one row per merge key, and the names and areas of the series catalogue."""
 
 from __future__ import annotations
 
@@ -48,6 +48,49 @@ def repair_duplicates(spark: SparkSession, generation: DataFrame, load: DataFram
     return removed_rows
 
 
+def restored_labels(table: DataFrame, series: DataFrame) -> DataFrame:
+    """``table`` with the names and areas that ``series`` gives, and what a corrected row held before in ``old``.
+
+    ``old`` is null where nothing was wrong: null, case and spaces make a difference.  Series missing from the
+    catalogue keep their labels.
+    """
+    labels = series.select("filter_id", F.struct("filter_name", "region").alias("given"))
+    stored = F.struct("filter_name", "region")
+    joined = table.join(labels, "filter_id", "left")
+    right = F.col("filter_name").eqNullSafe(F.col("given.filter_name")) & F.col("region").eqNullSafe(F.col("given.region"))
+    joined = joined.withColumn("old", F.when(F.col("given").isNotNull() & ~right, stored))
+    fixed = {c: F.when(F.col("old").isNotNull(), F.col(f"given.{c}")).otherwise(F.col(c)) for c in ("filter_name", "region")}
+    return joined.withColumns(fixed).select(*table.columns, "old")
+
+
+def restore_labels(spark: SparkSession, generation: DataFrame, load: DataFrame, series: DataFrame, root: str) -> DataFrame:
+    """Write both grid tables with restored labels under ``root``, and list the corrected rows.
+
+    No row is added, removed or moved to the other table.  A second run over the new tables corrects nothing.
+    """
+    listed = None
+    for name, table in {"grid_generation_raw": generation, "grid_load_raw": load}.items():
+        restored = restored_labels(table, series)
+        store_table(restored.drop("old"), f"{root}/{name}")
+        corrected = restored.filter(F.col("old").isNotNull()).select(
+            F.lit(name).alias("source"), "record_id",
+            F.col("old.filter_name").alias("old_filter_name"), F.col("filter_name").alias("new_filter_name"),
+            F.col("old.region").alias("old_region"), F.col("region").alias("new_region"),
+        )
+        listed = corrected if listed is None else listed.unionByName(corrected)
+    return listed
+
+
+#: The rows whose labels differ from the series catalogue.
+RESTORED_LABELS_SQL = """
+SELECT r.source, r.record_id, r.filter_name AS old_filter_name, s.filter_name AS new_filter_name,
+       r.region AS old_region, s.region AS new_region
+FROM (SELECT 'grid_generation_raw' AS source, * FROM grid_generation_raw
+      UNION ALL SELECT 'grid_load_raw', * FROM grid_load_raw) r
+JOIN grid_series s ON r.filter_id = s.filter_id
+WHERE r.filter_name IS DISTINCT FROM s.filter_name OR r.region IS DISTINCT FROM s.region
+"""
+
 #: The rows that a repair removes from the three tables.
 REMOVED_DUPLICATES_SQL = """
 WITH ranked AS (

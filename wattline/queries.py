@@ -14,12 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import catalog, clean, gold, hourly, quality
-from wattline.plans import analyses, history, ingest, layers, lineage, models, monitoring, publish, rebuild, refresh, repair, semantic
+from wattline.plans import (
+    analyses,
+    feed,
+    history,
+    ingest,
+    layers,
+    lineage,
+    local_weather,
+    models,
+    monitoring,
+    publish,
+    readings,
+    rebuild,
+    refresh,
+    repair,
+    restatements,
+    semantic,
+)
 from wattline.plans import landing as fetching
 from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.storage import read_partitioned
 from wattline.schemas import CHUNK_PAYLOADS, GRID_RAW, INDEX_PAYLOADS, WEATHER_PAYLOADS, WEATHER_RAW
 from wattline.streaming import ingest as streams
+from wattline.streaming import versions
 from wattline.session import new_work_dir
 from wattline.sources import payloads, requests
 from wattline.sources.tables import bronze_tables, read_table
@@ -544,3 +562,54 @@ def repair_bronze_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total load of the latest fifth of the hours, forecast from loads at least a day older."""
     return models.load_forecast_day_ahead(gold_table(spark, data_dir))
+
+
+def restore_series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the grid tables with the catalogue's source names and areas, and list the corrected rows."""
+    generation, load, _ = _bronze(spark, data_dir)
+    return repair.restore_labels(spark, generation, load, read_table(spark, data_dir, "grid_series"), new_work_dir(spark, "restore-labels"))
+
+
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation readings far outside the range of the hours around them."""
+    return readings.implausible_readings(clean_generation(spark, data_dir))
+
+
+def fill_generation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of every generation series, missing ones estimated, with hourly totals stored beside it."""
+    return readings.store_filled_generation(spark, clean_generation(spark, data_dir), new_work_dir(spark, "filled-generation"))
+
+
+# Published values over time -------------------------------------------------------
+
+def grid_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of each grid point, from the chunk landing table read as a stream."""
+    root = new_work_dir(spark, "value-history")
+    landing = streams.landing_stream(spark, data_dir, CHUNK_PAYLOADS, "grid_chunk_payloads.parquet")
+    _run(versions.start_versions_stream(spark, landing, f"{root}/readings", f"{root}/history", f"{root}/checkpoint"))
+    return versions.read_history(spark, f"{root}/history")
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's generation by source has moved since it was first reported."""
+    chunks = read_table(spark, data_dir, "grid_chunk_payloads")
+    published = versions.value_versions(versions.point_readings(chunks))
+    return restatements.monthly_restatements(published, read_table(spark, data_dir, "grid_series"))
+
+
+def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the energy-weather table that appeared, changed or vanished in the last week of fetches."""
+    return feed.append_changes(ingest.Landing.read(spark, data_dir), f"{new_work_dir(spark, 'change-feed')}/gold_changes")
+
+
+# Energy and weather -----------------------------------------------------------------
+
+def energy_by_known_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wind and solar output beside the forecast known six hours before."""
+    return local_weather.energy_by_known_forecast(gold_table(spark, data_dir), read_table(spark, data_dir, "weather_payloads"))
+
+
+def area_energy_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly energy per grid area beside the weather of its own places."""
+    s = silver(spark, data_dir)
+    return local_weather.area_energy_weather(s.generation_clean, s.load_clean, s.weather_clean, read_table(spark, data_dir, "weather_locations"))

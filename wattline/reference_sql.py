@@ -275,3 +275,20 @@ SELECT CAST(dayofweek(timestamp_utc) + 1 AS INTEGER) AS day_of_week, CAST(hour(t
        COUNT(*) AS hours, AVG(total_load_mwh) AS avg_load_mwh, MAX(total_load_mwh) AS max_load_mwh
 FROM g WHERE total_load_mwh IS NOT NULL GROUP BY 1, 2
 """
+
+AREA_ENERGY_WEATHER_SQL = f"""
+SELECT b.region, b.timestamp_utc, b.generation_mwh, b.load_mwh,
+       (SELECT COALESCE(SUM(value_mwh), 0) FROM ({CLEAN_GENERATION_SQL}) c WHERE c.region = b.region
+        AND c.timestamp_utc = b.timestamp_utc AND filter_name IN ('Wind Onshore', 'Wind Offshore')) AS wind_mwh,
+       (SELECT COALESCE(SUM(value_mwh), 0) FROM ({CLEAN_GENERATION_SQL}) c WHERE c.region = b.region
+        AND c.timestamp_utc = b.timestamp_utc AND filter_name = 'Photovoltaik') AS solar_mwh,
+       w.avg_temperature, w.avg_wind_speed, w.avg_solar_radiation
+FROM ({AREA_HOURLY_BALANCE_SQL}) b
+LEFT JOIN (
+  SELECT l.region, r.timestamp_utc, AVG(temperature_2m) AS avg_temperature, AVG(wind_speed_10m) AS avg_wind_speed,
+         AVG(shortwave_radiation) AS avg_solar_radiation
+  FROM ({CLEAN_WEATHER_SQL}) r JOIN weather_locations l
+    ON r.location_name = l.location_name AND r.latitude = l.latitude AND r.longitude = l.longitude
+  GROUP BY ALL
+) w ON b.region = w.region AND b.timestamp_utc = w.timestamp_utc
+"""

@@ -175,9 +175,12 @@ def with_chunk_points(chunk_payloads: DataFrame) -> DataFrame:
 
 
 def explode_points(with_points: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per well-formed point with a non-null value; ``ms`` is kept for cutoff tests."""
+    """One row per well-formed point with a non-null value; ``ms`` is kept for cutoff tests.
+
+    ``keep`` may name ``pos``, the place of the point in its response.
+    """
     return (
-        with_points.select(*keep, F.explode("points").alias("p"))
+        with_points.select(*[c for c in keep if c != "pos"], F.posexplode("points").alias("pos", "p"))
         .filter(_valid_point(F.col("p")))
         .select(
             *keep,
@@ -189,13 +192,16 @@ def explode_points(with_points: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def decoded_chunk_points(chunk_payloads: DataFrame) -> DataFrame:
-    """Points of every usable chunk fetch, with fetch time and epoch ms (internal shape)."""
+def decoded_chunk_points(chunk_payloads: DataFrame, *more: str) -> DataFrame:
+    """Points of every usable chunk fetch, with fetch time and epoch ms (internal shape).
+
+    ``more`` names columns to add, such as ``pos``.
+    """
     usable = with_chunk_points(distinct_fetches(chunk_payloads.filter(F.col("http_status") == 200))).filter(
         F.col("points").isNotNull()
     )
     return explode_points(
-        usable, ["fetch_id", "fetched_at", "filter_id", "region", "resolution", "chunk_ms"]
+        usable, ["fetch_id", "fetched_at", "filter_id", "region", "resolution", "chunk_ms", *more]
     )
 
 
