@@ -10,21 +10,13 @@ from pyspark.sql import types as T
 
 from wattline.plans.ingest import Landing
 from wattline.plans.layers import gold_from_bronze
-from wattline.plans.rebuild import known_rows
+from wattline.plans.rebuild import decoded_landing, known_rows
 from wattline.session import checkpoint_root
 from wattline.sources import payloads as P
 
 TS = "timestamp_utc"
 
 
-def changed_hours(landing: Landing, since: dt.datetime, until: dt.datetime) -> DataFrame:
-    """The hours that responses fetched after ``since``, up to ``until``, say something about."""
-    after, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (since, until))
-    recent = (F.col("fetched_at") > after) & (F.col("fetched_at") <= last)
-    grid, weather = P.decoded_chunk_points(landing.chunks.filter(recent)), P.decode_weather(landing.weather.filter(recent))
-    return grid.select(TS).unionByName(weather.select(TS)).distinct()
-
-
 def _differs(column: T.StructField) -> Column:
     old, new = F.col(f"old.{column.name}"), F.col(f"new.{column.name}")
     if not isinstance(column.dataType, T.DoubleType):
@@ -49,13 +41,18 @@ def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def gold_changes(landing: Landing, since: dt.datetime, until: dt.datetime) -> DataFrame:
     """Changes from the table as known at ``since`` to that known at ``until``, both derived from landed responses.
 
-    Only hours that a response fetched in between mentions can differ, so only those are rebuilt.
+    Only hours that a response fetched in between mentions can differ, so only their points are kept, once for both tables.
     """
-    hours = changed_hours(landing, since, until)
-    old, new = (
-        gold_from_bronze(*(rows.join(hours, TS, "left_semi") for rows in known_rows(landing, as_of).values()))
-        for as_of in (since, until)
-    )
+    checkpoint_root(landing.chunks.sparkSession)
+    after, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (since, until))
+
+    def recent(payloads: DataFrame) -> DataFrame:
+        return payloads.filter((F.col("fetched_at") > after) & (F.col("fetched_at") <= last))
+
+    new_points, new_weather = P.decoded_chunk_points(recent(landing.chunks)), P.decode_weather(recent(landing.weather))
+    hours = new_points.select(TS).unionByName(new_weather.select(TS)).distinct().checkpoint(eager=True)
+    rows = [part.join(hours, TS, "left_semi").checkpoint(eager=True) for part in decoded_landing(landing)]
+    old, new = (gold_from_bronze(*known_rows(*rows, as_of).values()) for as_of in (since, until))
     return table_changes(old, new)
 
 
@@ -65,7 +62,6 @@ def append_changes(landing: Landing, path: str, until: dt.datetime | None = None
     ``until`` is by default the latest fetch of a grid chunk, ``since`` a week before.  The table is partitioned
     by both, so an interval that is written again replaces its own rows.
     """
-    checkpoint_root(landing.chunks.sparkSession)
     until = until or landing.chunks.agg(F.max("fetched_at")).first()[0] or dt.datetime(1970, 1, 8)
     since = since or until - dt.timedelta(hours=168)
     changes = gold_changes(landing, since, until).checkpoint(eager=True)

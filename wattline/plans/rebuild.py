@@ -28,19 +28,22 @@ def latest_fetch_time(landing: Landing) -> dt.datetime | None:
     return times.agg(F.max("fetched_at")).first()[0]
 
 
-def known_rows(landing: Landing, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+def decoded_landing(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """Labelled grid points and weather rows of all landed responses, with the fetches they come from."""
+    return stage_conform(P.decoded_chunk_points(landing.chunks), landing.series).drop("chunk_ms"), P.decode_weather(landing.weather)
+
+
+def known_rows(points: DataFrame, weather: DataFrame, as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
     """The rows of the three Bronze tables as known at ``as_of``, without record ids and audit times.
 
     Each key has one row: its latest value known by then, under the region or coordinates of
     its first fetch.
     """
     known = F.lit(True) if as_of is None else F.col("fetched_at") <= F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
-    points = stage_conform(P.decoded_chunk_points(landing.chunks.filter(known)), landing.series).drop("chunk_ms")
-    weather = P.decode_weather(landing.weather.filter(known))
     tables = {}
     for target, name in BRONZE.items():
         spec, rows = (WEATHER_MERGE, weather) if target == "weather" else (GRID_MERGE, points.filter(F.col("target") == target).drop("target"))
-        tables[name] = fold_points(rows, spec, ORDER)
+        tables[name] = fold_points(rows.filter(known), spec, ORDER)
     return tables
 
 
@@ -51,7 +54,7 @@ def bronze_from_landing(landing: Landing, as_of: dt.datetime | None = None) -> d
     """
     specs = {name: WEATHER_MERGE if target == "weather" else GRID_MERGE for target, name in BRONZE.items()}
     start = F.lit(0).cast("long")
-    return {name: number_inserts(rows, specs[name], start, "fetched_at") for name, rows in known_rows(landing, as_of).items()}
+    return {name: number_inserts(rows, specs[name], start, "fetched_at") for name, rows in known_rows(*decoded_landing(landing), as_of).items()}
 
 
 def gold_from_landing(spark: SparkSession, landing: Landing, root: str, as_of: dt.datetime | None = None) -> DataFrame:
