@@ -1,18 +1,5 @@
 """Intermediate tables of the text operators, written once to the shared folder."""
 
-from __future__ import annotations
+from wattline.session import stored
 
-from pyspark.sql import DataFrame
-
-from wattline.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and return it read back.
-
-    Later steps then read a file that every executor reaches: a lost executor costs its
-    running tasks only, and costly Python steps before this point never run twice.
-    """
-    path = f"{new_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
