@@ -3,7 +3,8 @@
 import datetime as dt
 
 from wattline.operators.upsert import GRID_MERGE, audit_time, split_merge
-from wattline.schemas import GRID_RAW
+from wattline.schemas import GRID_RAW, WEATHER_PAYLOADS
+from wattline.sources import payloads
 
 T0 = dt.datetime(2024, 1, 5)
 
@@ -21,3 +22,8 @@ def test_merged_rows_come_from_a_compressed_file(spark):
     parts = split_merge(_grid(spark, 1.0), batch, GRID_MERGE, audit_time(T0), ["seq"])
     assert "parquet" in _plan(parts.kept) and "ExistingRDD" not in _plan(parts.kept) and "Join" not in _plan(parts.kept)
     assert [r.value_mwh for r in parts.kept.collect()] == [7.0] and [r.value_mwh for r in parts.inserts.collect()] == [6.0]
+
+
+def test_weather_bodies_are_parsed_once(spark):
+    plan = payloads.decode_weather(spark.createDataFrame([], WEATHER_PAYLOADS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1

@@ -17,6 +17,7 @@ from wattline.plans.bronze import read_bronze, store_table
 from wattline.plans.ingest import BRONZE, Landing, stage_conform
 from wattline.plans.refresh import full_gold_refresh
 from wattline.schemas import TABLE_SCHEMAS
+from wattline.session import stored
 from wattline.sources import payloads as P
 
 ORDER = ["fetched_at", "fetch_id"]
@@ -54,7 +55,9 @@ def bronze_from_landing(landing: Landing, as_of: dt.datetime | None = None) -> d
     """
     specs = {name: WEATHER_MERGE if target == "weather" else GRID_MERGE for target, name in BRONZE.items()}
     start = F.lit(0).cast("long")
-    return {name: number_inserts(rows, specs[name], start, "fetched_at") for name, rows in known_rows(*decoded_landing(landing), as_of).items()}
+    # All tables and their numbering read the decoded rows, so responses are decoded once.
+    points, weather = (stored(rows, "decoded") for rows in decoded_landing(landing))
+    return {name: number_inserts(rows, specs[name], start, "fetched_at") for name, rows in known_rows(points, weather, as_of).items()}
 
 
 def gold_from_landing(spark: SparkSession, landing: Landing, root: str, as_of: dt.datetime | None = None) -> DataFrame:
