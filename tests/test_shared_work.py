@@ -3,6 +3,7 @@
 import datetime as dt
 
 from wattline.operators.upsert import GRID_MERGE, audit_time, split_merge
+from wattline.plans.repair import marked_duplicates
 from wattline.schemas import GRID_RAW, WEATHER_PAYLOADS
 from wattline.sources import payloads
 
@@ -27,3 +28,9 @@ def test_merged_rows_come_from_a_compressed_file(spark):
 def test_weather_bodies_are_parsed_once(spark):
     plan = payloads.decode_weather(spark.createDataFrame([], WEATHER_PAYLOADS))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
+def test_marking_duplicates_moves_each_row_once(spark):
+    marked = marked_duplicates(_grid(spark, 1.0, 2.0, None), GRID_MERGE, "value_mwh")
+    assert _plan(marked).count("Exchange ") == 1 and "Join" not in _plan(marked)
+    assert sorted((r.record_id, r.kept_record_id) for r in marked.collect()) == [(1, 1), (2, 2), (3, 1)]

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.upsert import GRID_MERGE, WEATHER_MERGE, MergeSpec
 from wattline.plans.bronze import store_table
+from wattline.session import stored
+from wattline.sources.tables import write_partitioned
 
 
-def kept_records(table: DataFrame, spec: MergeSpec, value: str | None = None) -> DataFrame:
-    """(keys, kept_record_id) for each key that several rows share.
+def marked_duplicates(table: DataFrame, spec: MergeSpec, value: str | None = None) -> DataFrame:
+    """``table`` with ``kept_record_id``, the id of the row to keep for each row's key; null without a full key.
 
     The row written last is kept, then the one with the greater id.  With ``value``, rows where it
-    is null give way to any other.  Only keys, times and ids are shuffled, after a map-side
-    maximum, so a key that very many rows share is no hot spot.
+    is null give way to any other.  Rows move once, in ranges of the key: that brings the rows of a key
+    together and leaves few months in each task, so the result can be written by month as it is.
     """
+    keys = list(spec.keys)
     rank = [F.col(value).isNotNull().alias("has_value")] if value else []
-    best = F.max(F.struct(*rank, spec.audit_column, spec.id_column))
-    present = table.dropna(subset=list(spec.keys))
-    shared = present.groupBy(*spec.keys).agg(F.count("*").alias("rows"), best.alias("best")).filter("rows > 1")
-    return shared.select(*spec.keys, F.col(f"best.{spec.id_column}").alias("kept_record_id"))
+    best = F.max(F.struct(*rank, spec.audit_column, spec.id_column)).over(Window.partitionBy(*keys))
+    keyed = table.dropna(subset=keys).repartitionByRange(*keys).withColumn("best", best)
+    keyed = keyed.select(*table.columns, F.col(f"best.{spec.id_column}").alias("kept_record_id"))
+    missing = reduce(or_, (F.col(k).isNull() for k in keys))
+    return keyed.unionByName(table.filter(missing), allowMissingColumns=True)
 
 
 def split_duplicates(table: DataFrame, spec: MergeSpec, value: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept rows, removed rows with kept_record_id); together they are the table.  Rows without a full key stay."""
-    marked = table.join(kept_records(table, spec, value), list(spec.keys), "left")
+    marked = stored(marked_duplicates(table, spec, value), "marked")
     stays = F.col("kept_record_id").isNull() | (F.col("kept_record_id") == F.col(spec.id_column))
     return marked.filter(stays).select(*table.columns), marked.filter(~stays).select(*table.columns, "kept_record_id")
 
@@ -40,7 +47,7 @@ def repair_duplicates(spark: SparkSession, generation: DataFrame, load: DataFram
     for name, table in {"grid_generation_raw": generation, "grid_load_raw": load, "weather_raw": weather}.items():
         spec, value = (WEATHER_MERGE, None) if name == "weather_raw" else (GRID_MERGE, "value_mwh")
         kept, removed = split_duplicates(table, spec, value)
-        store_table(kept, f"{root}/{name}")
+        write_partitioned(kept, f"{root}/{name}", clustered=False)  # the rows of a month lie together already
         removed.write.parquet(f"{root}/removed/{name}")
         archived = spark.read.schema(removed.schema).parquet(f"{root}/removed/{name}")
         listed = archived.select(F.lit(name).alias("source"), "record_id", "kept_record_id")
